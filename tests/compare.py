@@ -47,6 +47,8 @@ def _norm(v):
         return int(v)
     if v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert(None) if v.tzinfo is not None else v
     if isinstance(v, float) and math.isnan(v):
         return float("nan")
     return v
