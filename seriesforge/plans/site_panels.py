@@ -19,7 +19,7 @@ from seriesforge.functions.ridge import fit_groups
 from seriesforge.operators import panel as P
 from seriesforge.operators import search as G
 from seriesforge.operators.layout import KEY
-from seriesforge.plans.tables import catalog, long_series, sensors, site_series, trimmed
+from seriesforge.plans.tables import LONG_SERIES_SQL, catalog, sensors, site_series, trimmed
 from seriesforge.sources.storage import run_dir, shared_dir, table_path
 
 SITE_BUCKETS = 64
@@ -211,3 +211,36 @@ def merge_names(spark: SparkSession, book: str, new: DataFrame) -> DataFrame:
     )
     additions.select(*registered.columns).write.mode("append").parquet(book)
     return merged
+
+
+# Reference SQL (DuckDB) for the matrices and coverage above.
+
+_SITE_SERIES_SQL = LONG_SERIES_SQL + """
+, s AS (SELECT series.*, site_id, role FROM series JOIN sensors USING (series_key))
+, t AS (SELECT site_id, coalesce(max(series_key) FILTER (WHERE role = 'target'), max(series_key)) AS target,
+               count(DISTINCT series_key) AS width FROM s GROUP BY site_id)"""
+
+SITE_TRAINING_MATRIX_SQL = _SITE_SERIES_SQL + """
+, g AS (SELECT s.site_id, s.ts, list(s.value ORDER BY s.series_key) AS features,
+               list(s.series_key ORDER BY s.series_key) AS names, count(*) AS have, max(t.width) AS width,
+               max(s.label) FILTER (WHERE s.series_key = t.target) AS label
+        FROM s JOIN t USING (site_id) GROUP BY s.site_id, s.ts)
+SELECT site_id, (row_number() OVER (PARTITION BY site_id ORDER BY ts) - 1)::BIGINT AS pos, ts, features, label, names
+FROM g WHERE have = width AND label IS NOT NULL"""
+
+FEATURE_MATRIX_SQL = _SITE_SERIES_SQL + """
+, g AS (SELECT s.site_id, s.pos, list(s.value ORDER BY s.series_key) AS features,
+               list(s.series_key ORDER BY s.series_key) AS names, count(*) AS have, max(t.width) AS width,
+               max(s.label) FILTER (WHERE s.series_key = t.target) AS label
+        FROM s JOIN t USING (site_id) GROUP BY s.site_id, s.pos)
+SELECT site_id, pos, features, label, names FROM g WHERE have = width AND label IS NOT NULL"""
+
+SITE_PANEL_COVERAGE_SQL = _SITE_SERIES_SQL + """
+, g AS (SELECT s.site_id, s.ts, count(*) AS have, max(t.width) AS width,
+               max(s.label) FILTER (WHERE s.series_key = t.target) AS label
+        FROM s JOIN t USING (site_id) GROUP BY s.site_id, s.ts)
+, c AS (SELECT site_id, count(*) FILTER (WHERE have = width) AS shared_ts,
+               count(*) FILTER (WHERE have = width AND label IS NOT NULL) AS matrix_rows FROM g GROUP BY site_id)
+SELECT site_id, count(*)::BIGINT AS sensors, coalesce(max(t.width), 0)::BIGINT AS series, max(t.target) AS target,
+       coalesce(max(c.shared_ts), 0)::BIGINT AS shared_ts, coalesce(max(c.matrix_rows), 0)::BIGINT AS matrix_rows
+FROM sensors LEFT JOIN t USING (site_id) LEFT JOIN c USING (site_id) GROUP BY site_id"""
