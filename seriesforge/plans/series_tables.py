@@ -320,6 +320,13 @@ SELECT series_key, L::INT AS lag,
        coalesce(avg(CASE WHEN pos < n - 2 * L THEN bf * bf * af - af * x * x END), 0) AS standard
 FROM nb GROUP BY series_key, L"""
 
+C3_SQL = LONG_SERIES_SQL + _LAG_TERMS_SQL + """
+SELECT series_key, L::INT AS lag,
+       coalesce(avg(CASE WHEN pos < n - 2 * L THEN x * a * b END),
+                CASE WHEN max(n) = 2 * L THEN 'NaN'::DOUBLE ELSE 0 END) AS compat,
+       coalesce(avg(CASE WHEN pos < n - 2 * L THEN x * af * bf END), 0) AS standard
+FROM nb GROUP BY series_key, L"""
+
 ROLL_SQL = LONG_SERIES_SQL + """
 SELECT s.series_key, s.pos, a.value AS roll_3, b.value AS roll_minus_3, s.label
 FROM series s
