@@ -82,25 +82,59 @@ def diff(series: DataFrame, lag: int = 1, standard: bool = False) -> DataFrame:
     return rows.select(KEY, "pos", "n", (F.col("value") - prev).alias("value"), *keep)
 
 
-# Fixed-point type for exact comparisons with a series mean.
-EXACT = "decimal(24,12)"
+def pow2_decimal(d: Column) -> Column:
+    """``2**d`` as an exact ``decimal(38,0)`` for ``0 <= d <= 124``, else null."""
+    low = F.pow(F.lit(2.0), F.least(d, F.lit(62))).cast("long").cast("decimal(38,0)")
+    high = F.pow(F.lit(2.0), F.greatest(d - 62, F.lit(0))).cast("long").cast("decimal(38,0)")
+    return F.when(d <= 124, F.try_multiply(low, high))
+
+
+def exact_sums(series: DataFrame) -> DataFrame:
+    """``series_key, xsum``: the exact sum of each series' values, rounded once to a double.
+
+    Every value is split as an integer times a power of two: within one
+    binary exponent ``e``, ``value * 2**(54 - e)`` is an exact 64-bit integer.
+    Integers are summed per ``(series, e)`` in ``decimal(38,0)`` (partial
+    aggregation, so a long series is summed in parallel), and the few
+    exponent groups of a series are combined with exact power-of-two factors.
+    ``xsum`` is null when the range of exponents is too wide for that.
+    """
+    v = F.col("value")
+    e = F.floor(F.log2(F.abs(v))).cast("int")
+    scaled = (v * F.pow(F.lit(2.0), F.lit(54) - F.col("_e"))).try_cast("long")
+    parts = (
+        series.where(v != 0)
+        .select(KEY, v, e.alias("_e"))
+        .withColumn("_m", scaled)
+        .groupBy(KEY, "_e")
+        .agg(F.sum(F.col("_m").cast("decimal(38,0)")).alias("_s"), F.count_if(F.col("_m").isNull()).alias("_bad"))
+    )
+    per_key = parts.groupBy(KEY).agg(
+        F.min("_e").alias("_e0"), F.sum("_bad").alias("_bad"), F.collect_list(F.struct("_e", "_s")).alias("_p")
+    )
+    zero = F.lit(0).cast("decimal(38,0)")
+    total = F.aggregate(
+        "_p", zero, lambda acc, p: F.try_add(acc, F.try_multiply(p["_s"], pow2_decimal(p["_e"] - F.col("_e0"))))
+    )
+    rounded = total.cast("double") * F.pow(F.lit(2.0), F.col("_e0") - F.lit(54))
+    return per_key.select(KEY, F.when(F.col("_bad") == 0, rounded).alias("xsum"))
 
 
 def moments(series: DataFrame) -> DataFrame:
     """Per-series ``n``, mean, population deviation, minimum, maximum and exact sum.
 
-    ``xsum`` is the sum in fixed point (``EXACT``), null when a value does
-    not fit; it lets ``above_mean`` compare with the mean without rounding.
+    ``xsum`` (see ``exact_sums``) is independent of row order, so the mean
+    ``xsum / n`` that ``above_mean`` uses is rounded once, not once per
+    partial sum.
     """
-    exact = F.col("value").try_cast(EXACT)
-    return series.groupBy(KEY).agg(
+    basic = series.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mu"),
         F.stddev_pop("value").alias("sd"),
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
-        F.when(F.count(exact) == F.count(F.lit(1)), F.sum(exact)).alias("xsum"),
     )
+    return basic.join(exact_sums(series), KEY, "left")
 
 
 def with_moments(series: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
@@ -112,11 +146,12 @@ def with_moments(series: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
 def above_mean(mu: str = "mu", lo: str = "lo", hi: str = "hi") -> Column:
     """Strictly above the series mean; never true for a constant series.
 
-    The test is ``value * n > sum`` in fixed point, so a value equal to the
-    mean is never counted as above it because of rounding in the mean.
+    The mean is the exact sum rounded to a double, divided by ``n``, so the
+    test does not depend on the order in which partial sums were added.
     """
-    exact = F.col("value").try_cast(EXACT) * F.col("n").cast("decimal(12,0)") > F.col("xsum")
-    test = F.when(F.col("xsum").isNotNull(), exact).otherwise(F.col("value") > F.col(mu))
+    exact_mean = F.coalesce(F.col("xsum"), F.lit(0.0)) / F.col("n")
+    has_exact = F.col("xsum").isNotNull() | (F.col(lo) == 0) & (F.col(hi) == 0)
+    test = F.col("value") > F.when(has_exact, exact_mean).otherwise(F.col(mu))
     return test & (F.col(lo) < F.col(hi))
 
 

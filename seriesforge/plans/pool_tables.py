@@ -146,9 +146,9 @@ PACK_PROFILE_SQL = _USABLE_PACKS_SQL + """
 , series AS (SELECT feature AS series_key, i::BIGINT AS pos, len(value) AS n, value[i + 1] AS value
              FROM usable, range(len(value)) t(i))
 , m AS (SELECT series_key, count(*) AS n, avg(value) AS mu, stddev_pop(value) AS sd, min(value) AS lo, max(value) AS hi,
-               sum(value::DECIMAL(24,12)) AS xsum FROM series GROUP BY series_key)
+               fsum(value) AS xsum FROM series GROUP BY series_key)
 , z AS (SELECT s.series_key, s.pos, s.value, CASE WHEN m.sd = 0 THEN 0.0 ELSE (s.value - m.mu) / m.sd END AS z,
-               (s.value::DECIMAL(24,12) * m.n::DECIMAL(12,0) > m.xsum AND m.lo < m.hi) AS up
+               (s.value > m.xsum::DOUBLE / m.n AND m.lo < m.hi) AS up
         FROM series s JOIN m USING (series_key))
 , d AS (SELECT *, z - coalesce(lag(z) OVER w, 0) AS dz, value - coalesce(lag(value) OVER w, 0) AS dv
         FROM z WINDOW w AS (PARTITION BY series_key ORDER BY pos))

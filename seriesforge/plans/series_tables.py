@@ -287,10 +287,10 @@ SELECT series_key, sum(CASE WHEN pos = 0 THEN abs(value) ELSE abs(d) END) AS abs
 FROM d GROUP BY series_key"""
 
 _ABOVE_MEAN_SQL = """
-, m AS (SELECT series_key, count(*) AS n, sum(value::DECIMAL(24,12)) AS xsum, min(value) AS lo, max(value) AS hi
+, m AS (SELECT series_key, count(*) AS n, fsum(value) AS xsum, min(value) AS lo, max(value) AS hi
         FROM series GROUP BY series_key)
 , f AS (SELECT s.series_key, s.pos, s.value,
-               (s.value::DECIMAL(24,12) * m.n::DECIMAL(12,0) > m.xsum AND m.lo < m.hi) AS up
+               (s.value > m.xsum::DOUBLE / m.n AND m.lo < m.hi) AS up
         FROM series s JOIN m USING (series_key))
 , g AS (SELECT series_key, pos, pos - row_number() OVER (PARTITION BY series_key ORDER BY pos) AS grp FROM f WHERE up)
 , runs AS (SELECT series_key, min(pos) AS start_pos, count(*) AS len FROM g GROUP BY series_key, grp)"""

@@ -7,7 +7,6 @@ check the distributed plans on small tables.
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 
 import numpy as np
 
@@ -66,10 +65,9 @@ def abs_changes(x, standard=False):
 
 
 def above_mean(x):
-    total = sum(Fraction(v) for v in x)
-    n = len(x)
+    mean = math.fsum(x) / len(x)
     flat = min(x) == max(x)
-    return [not flat and Fraction(v) * n > total for v in x]
+    return [not flat and v > mean for v in x]
 
 
 def longest_strike(x):
