@@ -471,3 +471,21 @@ SERIES_DOT_SQL = LONG_SERIES_SQL + """
 SELECT a.site_id, a.series_key AS key_a, b.series_key AS key_b, count(*)::BIGINT AS pairs, sum(a.value * b.value) AS dot
 FROM s a JOIN s b ON a.site_id = b.site_id AND a.series_key < b.series_key AND a.pos = b.pos
 GROUP BY a.site_id, a.series_key, b.series_key"""
+
+SERIES_PROFILE_SQL = f"""
+SELECT s.series_key, s.n, s.series_sum, m.series_mean, d.series_std, c.cid_ce_norm AS cid_ce, mc.mean_change,
+       mc.mean_change_standard, ms.msdc AS mean_second_derivative_central, a.absolute_sum_of_changes,
+       a.absolute_sum_of_changes_standard, l.longest_strike_above_mean, t.compat AS time_reversal_asymmetry,
+       c3.compat AS c3, ac.autocorrelation, p.peaks_1 AS number_peaks
+FROM ({SERIES_SUM_SQL}) s
+JOIN ({SERIES_MEAN_SQL}) m USING (series_key)
+JOIN ({SERIES_STD_SQL}) d USING (series_key)
+JOIN ({CID_CE_SQL}) c USING (series_key)
+JOIN ({MEAN_CHANGE_SQL}) mc USING (series_key)
+JOIN ({MEAN_SECOND_DERIVATIVE_CENTRAL_SQL}) ms USING (series_key)
+JOIN ({ABSOLUTE_SUM_OF_CHANGES_SQL}) a USING (series_key)
+JOIN ({LONGEST_STRIKE_ABOVE_MEAN_SQL}) l USING (series_key)
+JOIN (SELECT * FROM ({TIME_REVERSAL_ASYMMETRY_SQL}) WHERE lag = 1) t USING (series_key)
+JOIN (SELECT * FROM ({C3_SQL}) WHERE lag = 1) c3 USING (series_key)
+JOIN (SELECT * FROM ({AUTOCORRELATION_SQL}) WHERE lag = 1) ac USING (series_key)
+JOIN ({NUMBER_PEAKS_SQL}) p USING (series_key)"""
