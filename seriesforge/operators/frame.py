@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesforge.operators.layout import TIME_BLOCK_MS, number_rows
+from seriesforge.operators.layout import TIME_BLOCK_MS, number_rows, number_staged
 
 
 def series_index(readings: DataFrame, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
@@ -44,6 +44,22 @@ def build_series(clean: DataFrame, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
     return indexed.select("series_key", "pos", "n", "ts", "value", "label")
 
 
+def build_series_from_valid(valid: DataFrame, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+    """Long series table straight from valid raw readings, with one shuffle.
+
+    Rows are partitioned once on ``(series_key, hour of ts)``.  Repeats,
+    re-deliveries and corrections collapse inside that partitioning (the
+    latest arrival, then greatest id, then greatest value wins) and the rows
+    are numbered there too.
+    """
+    best = F.max(F.struct("arrived_at", "reading_id", "value", "label")).alias("_best")
+    staged = valid.withColumn("_bkt", F.floor(F.col("ts") / F.lit(block_ms))).repartition("series_key", "_bkt")
+    collapsed = staged.groupBy("series_key", "_bkt", "ts").agg(best).select(
+        "series_key", "_bkt", "ts", F.col("_best.value").alias("value"), F.col("_best.label").alias("label")
+    )
+    return number_staged(collapsed, ["series_key"], ["ts"]).select("series_key", "pos", "n", "ts", "value", "label")
+
+
 def pack(series: DataFrame) -> DataFrame:
     """One row per series with its values and labels as parallel arrays.
 

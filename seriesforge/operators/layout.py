@@ -42,12 +42,28 @@ def number_rows(
     """Add ``pos`` (0-based, gap-free) and ``n`` within ``keys`` in ``order``.
 
     ``bucket`` must never decrease along ``order`` (for example the hour of
-    the timestamp).  Rows are shuffled once on ``(keys, bucket)``; the
-    per-bucket counts reuse that shuffle, and only the small count table is
-    windowed by key.
+    the timestamp).  Rows are shuffled once on ``(keys, bucket)``; see
+    ``number_staged``.
     """
     keys = list(keys)
     staged = df.withColumn("_bkt", bucket).repartition(*[F.col(k) for k in keys], F.col("_bkt"))
+    return number_staged(staged, keys, order, pos, n)
+
+
+def number_staged(
+    staged: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    pos: str = "pos",
+    n: str = "n",
+) -> DataFrame:
+    """``number_rows`` for rows that already carry ``_bkt`` and are partitioned by ``(keys, _bkt)``.
+
+    The per-bucket counts and the numbering windows reuse that partitioning;
+    only the small count table is windowed by key to give every bucket its
+    offset, and it is joined back on ``(keys, _bkt)``.
+    """
+    keys = list(keys)
     counts = staged.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
     per_key = Window.partitionBy(*keys)
     before = per_key.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)

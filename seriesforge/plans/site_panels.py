@@ -8,7 +8,6 @@ in their run folder and reuse it every round.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -20,7 +19,7 @@ from seriesforge.operators import panel as P
 from seriesforge.operators import search as G
 from seriesforge.operators.layout import KEY
 from seriesforge.plans.tables import LONG_SERIES_SQL, catalog, sensors, site_series, trimmed
-from seriesforge.sources.storage import run_dir, shared_dir, table_path
+from seriesforge.sources.storage import fingerprint, run_dir, shared_dir
 
 SITE_BUCKETS = 64
 
@@ -129,20 +128,9 @@ def fit_site_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
-    """Digest of the input tables' paths, sizes and modification times."""
-    parts = []
-    for name in names:
-        fs, p = G._fs(spark, table_path(tables_dir, name))
-        status = fs.getFileStatus(p)
-        summary = fs.getContentSummary(p)
-        parts.append(f"{p.toString()}:{summary.getLength()}:{status.getModificationTime()}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
-
-
 def search_state(spark: SparkSession, tables_dir: str) -> str:
     """Stable state folder of the site search over these exact input tables."""
-    return f"{shared_dir(spark)}/site_feature_search-{_fingerprint(spark, tables_dir, ['readings', 'sensors'])}"
+    return f"{shared_dir(spark)}/site_feature_search-{fingerprint(spark, tables_dir, ['readings', 'sensors'])}"
 
 
 def site_feature_search(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

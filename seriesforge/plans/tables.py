@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesforge.operators.frame import build_series
-from seriesforge.sources.readings import clean_readings, read_readings
-from seriesforge.sources.storage import read_table, table_path
+from seriesforge.operators.frame import build_series_from_valid
+from seriesforge.sources.readings import clean_readings, read_readings, split_valid
+from seriesforge.sources.storage import materialized, read_table, table_path
 
 
 def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +25,13 @@ def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_series(clean_observations(spark, tables_dir))
+    """The long series table, written once per version of the readings."""
+
+    def build() -> DataFrame:
+        valid, _ = split_valid(raw_readings(spark, tables_dir))
+        return build_series_from_valid(valid).repartition("series_key").sortWithinPartitions("series_key", "pos")
+
+    return materialized(spark, "long_series", tables_dir, ["readings"], build)
 
 
 def sensors(spark: SparkSession, tables_dir: str) -> DataFrame:

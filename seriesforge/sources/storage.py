@@ -9,9 +9,11 @@ temporary directory; a cluster session must name a shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,44 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def fingerprint(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
+    """Digest of the input tables' paths, sizes and modification times."""
+    parts = []
+    for name in names:
+        fs, p = _fs(spark, table_path(tables_dir, name))
+        summary = fs.getContentSummary(p)
+        parts.append(f"{fs.makeQualified(p).toString()}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
+def materialized(
+    spark: SparkSession, name: str, tables_dir: str, inputs: Sequence[str], build: Callable[[], DataFrame]
+) -> DataFrame:
+    """A derived table written once per version of its input tables, then read back.
+
+    The table lives in the shared folder under a name that includes the
+    inputs' fingerprint, so jobs of any session over the same inputs share
+    it, and changed inputs get a new table.
+    """
+    path = f"{shared_dir(spark)}/materialized/{name}-{fingerprint(spark, tables_dir, inputs)}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        staging = f"{path}-staging-{uuid.uuid4().hex[:8]}"
+        build().write.parquet(staging)
+        fs, src = _fs(spark, staging)
+        _, dst = _fs(spark, path)
+        if not fs.rename(src, dst) and not exists(spark, f"{path}/_SUCCESS"):
+            raise RuntimeError(f"could not publish {path}")
+    return spark.read.parquet(path)
