@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 REG_PARAM = 0.4
 
 _PARTIAL_SCHEMA = (
-    "grp string, rows bigint, mx array<double>, my double, cxx array<double>, "
+    "grp string, names array<string>, rows bigint, mx array<double>, my double, cxx array<double>, "
     "cxy array<double>, syy double, lo array<double>, hi array<double>"
 )
 
@@ -38,19 +38,21 @@ _PARTIAL_SCHEMA = (
 def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Centred moments of every group present in one partition."""
     acc: dict[str, list] = {}
+    names: dict[str, list] = {}
     for pdf in batches:
         for grp, part in pdf.groupby("grp", sort=False):
             x = np.vstack(part["features"].to_numpy()).astype(float)
             y = part["y"].to_numpy(dtype=float)
             acc.setdefault(grp, []).append(_moments(x, y))
+            names.setdefault(grp, list(part["names"].iloc[0]))
     rows = []
     for grp, parts in acc.items():
         m = parts[0]
         for other in parts[1:]:
             m = _merge(m, other)
         n, mx, my, cxx, cxy, syy, lo, hi = m
-        rows.append((grp, n, mx.tolist(), my, cxx.ravel().tolist(), cxy.tolist(), syy, lo.tolist(), hi.tolist()))
-    yield pd.DataFrame(rows, columns=["grp", "rows", "mx", "my", "cxx", "cxy", "syy", "lo", "hi"])
+        rows.append((grp, names[grp], n, mx.tolist(), my, cxx.ravel().tolist(), cxy.tolist(), syy, lo.tolist(), hi.tolist()))
+    yield pd.DataFrame(rows, columns=["grp", "names", "rows", "mx", "my", "cxx", "cxy", "syy", "lo", "hi"])
 
 
 def _moments(x: np.ndarray, y: np.ndarray) -> tuple:
@@ -104,8 +106,7 @@ def fit_groups(rows: DataFrame, reg: float = REG_PARAM) -> DataFrame:
     a group) and ``y`` (double).  Output: ``grp, feature, coefficient,
     intercept, deviation, constant, rows`` with one row per group and column.
     """
-    names = rows.groupBy("grp").agg(F.first("names").alias("names"))
-    partial = rows.select("grp", "features", "y").mapInPandas(_partials, _PARTIAL_SCHEMA)
+    partial = rows.select("grp", "features", "names", "y").mapInPandas(_partials, _PARTIAL_SCHEMA)
 
     def merge_and_solve(pdf: pd.DataFrame) -> pd.DataFrame:
         grp = pdf["grp"].iloc[0]
@@ -130,6 +131,7 @@ def fit_groups(rows: DataFrame, reg: float = REG_PARAM) -> DataFrame:
         return pd.DataFrame(
             {
                 "grp": [grp] * len(beta),
+                "feature": list(pdf["names"].iloc[0]),
                 "slot": list(range(len(beta))),
                 "coefficient": beta,
                 "intercept": [intercept] * len(beta),
@@ -139,17 +141,8 @@ def fit_groups(rows: DataFrame, reg: float = REG_PARAM) -> DataFrame:
             }
         )
 
-    fitted = partial.groupBy("grp").applyInPandas(
+    return partial.groupBy("grp").applyInPandas(
         merge_and_solve,
-        "grp string, slot int, coefficient double, intercept double, deviation double, constant boolean, rows bigint",
-    )
-    return fitted.join(names, "grp").select(
-        "grp",
-        F.get(F.col("names"), F.col("slot")).alias("feature"),
-        "slot",
-        "coefficient",
-        "intercept",
-        "deviation",
-        "constant",
-        "rows",
+        "grp string, feature string, slot int, coefficient double, intercept double, deviation double, "
+        "constant boolean, rows bigint",
     )

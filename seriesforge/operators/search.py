@@ -145,8 +145,8 @@ def search_rounds(
     """Run the greedy search on every panel; each finished round is stored.
 
     ``panel``: base series ``SERIES``; ``targets``: ``site_id, pos, y``.
-    Round ``r`` writes ``round=r/winners`` and ``round=r/frontier`` under
-    ``state_dir`` and then a ``round=r/_done`` marker, so a stopped run
+    Round ``r`` writes its candidates, scores, winners and the winners'
+    values (``frontier``) under ``state_dir/round=r`` and then a ``_done`` marker, so a stopped run
     resumes at the first unfinished round and never repeats one.
     Returns ``site_id, round, rank, feature, score``.
     """
@@ -157,8 +157,10 @@ def search_rounds(
     for r in range(1, max_features + 1):
         here = f"{state_dir}/round={r}"
         if not _done(spark, here):
-            candidates = expand(frontier)
-            scores = score(selected, candidates, targets)
+            expand(frontier).write.mode("overwrite").parquet(f"{here}/candidates")
+            candidates = spark.read.parquet(f"{here}/candidates")
+            score(selected, candidates, targets).write.mode("overwrite").parquet(f"{here}/scores")
+            scores = spark.read.parquet(f"{here}/scores")
             varying = scores.where(F.col("is_candidate") & ~F.col("constant")).select("site_id").distinct()
             winners = rank_candidates(scores.join(varying, "site_id", "left_semi"), k)
             winners.write.mode("overwrite").parquet(f"{here}/winners")

@@ -101,8 +101,10 @@ def expand_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-round candidates and base series scored by one joint ridge fit per site."""
-    base, targets = stored_panel(spark, tables_dir, run_dir(spark, "score_features"))
-    scores = G.score(base.select(*G.SERIES), G.expand(base.select(*G.SERIES)), targets)
+    out = run_dir(spark, "score_features")
+    base, targets = stored_panel(spark, tables_dir, out)
+    G.expand(base.select(*G.SERIES)).write.parquet(f"{out}/candidates")
+    scores = G.score(base.select(*G.SERIES), spark.read.parquet(f"{out}/candidates"), targets)
     return scores.select("site_id", "feature", "is_candidate", "score", "scaled_score")
 
 

@@ -40,7 +40,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql,key,abs_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql, key, abs_cols):
-    got = query(spark, sf001).toPandas()
-    want = duck(sql, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, scale, query, sql, key, abs_cols):
+    tables = f"{data_root}/{scale}"
+    got = query(spark, tables).toPandas()
+    want = duck(sql, tables)
     assert_frames_match(got, want, key, rel=1e-8, abs_=1e-9, abs_cols=abs_cols)
