@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from seriesforge.operators import statistics as S
 from seriesforge.operators import transforms as T
-from seriesforge.operators.layout import KEY, circular, with_neighbors
-from seriesforge.plans.tables import LONG_SERIES_SQL, long_series, site_series
+from seriesforge.operators.layout import KEY, circular, inside, with_neighbors
+from seriesforge.plans.tables import LONG_SERIES_SQL, long_series, sensors, site_series
 
 
 def series_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,6 +227,43 @@ def series_dot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+def series_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling gaps of every series against its sensor's nominal interval.
+
+    Columns: ``series_key, n, first_ts, last_ts, max_gap_ms`` (largest step
+    between consecutive readings, null for one reading), ``interval_ms``
+    (null for a key the sensor list does not know or whose interval is
+    unknown), ``gaps`` (steps longer than twice the interval) and
+    ``coverage`` (readings over the readings the interval implies between
+    the first and last one).
+    """
+    series = long_series(spark, tables_dir)
+    times = series.select(KEY, "pos", "n", F.col("ts").cast("double").alias("value"))
+    rows = with_neighbors(times, [-1], keep=[])
+    steps = rows.select(KEY, "n", F.col("value").alias("ts"), (F.col("value") - inside(-1)).alias("step"))
+    intervals = sensors(spark, tables_dir).select(KEY, "interval_ms")
+    per = steps.join(intervals, KEY, "left").groupBy(KEY).agg(
+        F.max("n").alias("n"),
+        F.min("ts").cast("bigint").alias("first_ts"),
+        F.max("ts").cast("bigint").alias("last_ts"),
+        F.max("step").cast("bigint").alias("max_gap_ms"),
+        F.max("interval_ms").alias("interval_ms"),
+        F.count_if(F.col("step") > 2 * F.col("interval_ms")).alias("_gaps"),
+    )
+    known = F.col("interval_ms").isNotNull() & (F.col("interval_ms") > 0)
+    expected = F.floor((F.col("last_ts") - F.col("first_ts")) / F.col("interval_ms")) + 1
+    return per.select(
+        KEY,
+        F.col("n").cast("bigint").alias("n"),
+        "first_ts",
+        "last_ts",
+        "max_gap_ms",
+        "interval_ms",
+        F.when(known, F.col("_gaps")).cast("bigint").alias("gaps"),
+        F.when(known, F.col("n") / expected).alias("coverage"),
+    )
+
 # Reference SQL (DuckDB) for the tables above, over the clean long series.
 
 SERIES_SUM_SQL = LONG_SERIES_SQL + """
@@ -489,3 +526,14 @@ JOIN (SELECT * FROM ({TIME_REVERSAL_ASYMMETRY_SQL}) WHERE lag = 1) t USING (seri
 JOIN (SELECT * FROM ({C3_SQL}) WHERE lag = 1) c3 USING (series_key)
 JOIN (SELECT * FROM ({AUTOCORRELATION_SQL}) WHERE lag = 1) ac USING (series_key)
 JOIN ({NUMBER_PEAKS_SQL}) p USING (series_key)"""
+
+
+SERIES_GAP_PROFILE_SQL = LONG_SERIES_SQL + """
+, d AS (SELECT series_key, n, ts, ts - lag(ts) OVER (PARTITION BY series_key ORDER BY pos) AS step FROM series)
+, g AS (SELECT d.series_key, max(n) AS n, min(ts) AS first_ts, max(ts) AS last_ts, max(step) AS max_gap_ms,
+               max(s.interval_ms) AS interval_ms, count(*) FILTER (WHERE step > 2 * s.interval_ms) AS gaps
+        FROM d LEFT JOIN sensors s USING (series_key) GROUP BY d.series_key)
+SELECT series_key, n::BIGINT AS n, first_ts, last_ts, max_gap_ms, interval_ms,
+       CASE WHEN interval_ms > 0 THEN gaps END::BIGINT AS gaps,
+       CASE WHEN interval_ms > 0 THEN n / (floor((last_ts - first_ts) / interval_ms) + 1) END AS coverage
+FROM g"""

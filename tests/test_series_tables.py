@@ -35,6 +35,7 @@ CASES = [
     (Q.most_erratic_series, Q.MOST_ERRATIC_SERIES_SQL, ["site_id", "rank"], {}),
     (Q.series_dot, Q.SERIES_DOT_SQL, ["key_a", "key_b"], {}),
     (Q.c3_statistic, Q.C3_SQL, ["series_key", "lag"], {}),
+    (Q.series_gap_profile, Q.SERIES_GAP_PROFILE_SQL, ["series_key"], {}),
     (Q.series_profile, Q.SERIES_PROFILE_SQL, ["series_key"], {"mean_second_derivative_central": 1e-6}),
 ]
 
