@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seriesforge.functions.naming import REGISTERED_OPERATORS, extend_name
 from seriesforge.functions.ridge import fit_groups
 from seriesforge.operators import statistics as S
-from seriesforge.operators.layout import KEY, attach_per_series, block_size, circular, inside, with_neighbors
+from seriesforge.operators.layout import KEY, attach_per_series, block_size, circular, inside
 from seriesforge.operators.transforms import diff_column
 
 ROLL_SHIFT = 3
@@ -64,9 +64,9 @@ def expand(frontier: DataFrame) -> DataFrame:
     are repeated at every position and chunk means fill both rows of a chunk.
     """
     series = frontier.select(F.col("feature").alias(KEY), "site_id", "pos", "n", "value", "label")
-    offsets = [ROLL_SHIFT, -1, 1]
-    rows = with_neighbors(series, offsets, keep=["site_id", "label"])
-    stats = S.profile_stats(series.select(KEY, "pos", "n", "value")).select(KEY, "n", *STATISTIC_COLUMNS.values())
+    offsets = [ROLL_SHIFT, -2, -1, 1, 2]
+    rows = S.with_centre(series, offsets, keep=["site_id", "label"])
+    stats = S.profile_from_rows(rows).select(KEY, "n", *STATISTIC_COLUMNS.values())
     rows = attach_per_series(rows, stats, block_size(offsets))
     per_op = F.explode(
         F.array(*[F.struct(F.lit(op).alias("op"), operator_value(op).alias("v")) for op in REGISTERED_OPERATORS])

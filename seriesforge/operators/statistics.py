@@ -497,7 +497,11 @@ def profile_stats(series: DataFrame) -> DataFrame:
     single aggregate; the longest strike above the mean reuses the same rows
     for its run detection.  Columns: ``series_key`` and ``PROFILE_COLUMNS``.
     """
-    rows = with_centre(series, [-2, -1, 1, 2])
+    return profile_from_rows(with_centre(series, [-2, -1, 1, 2]))
+
+
+def profile_from_rows(rows: DataFrame) -> DataFrame:
+    """``profile_stats`` over a ``with_centre`` table that has offsets -2..2."""
     agg = rows.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("series_sum"),
