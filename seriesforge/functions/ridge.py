@@ -10,18 +10,17 @@ which is what ``LinearRegression(regParam=0.4)`` solves on standardized
 columns with an intercept.  Columns whose minimum equals their maximum get
 coefficient 0 and stay out of the system.
 
-Rows are reduced to sufficient statistics in two Spark steps: every partition
-emits centred partial moments per group (``mapInPandas``), and the partials of
-a group, at most one per partition, are merged with the pairwise update of
-Chan, Golub and LeVeque and solved (``applyInPandas``).  No group is ever
-collected whole, so a group holding a large share of the rows is still summed
-in parallel.
+Rows are reduced to sufficient statistics in two Spark steps: every block of
+``BLOCK_ROWS`` consecutive positions of a group yields centred moments over
+its rows sorted by position (``applyInPandas`` on ``(grp, block)``), and the
+blocks of a group are merged in block order with the pairwise update of Chan,
+Golub and LeVeque and solved.  No group is ever collected whole, so a group
+holding a large share of the rows is still summed in parallel, and the result
+does not depend on partitioning or row order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,30 +28,23 @@ from pyspark.sql import functions as F
 
 REG_PARAM = 0.4
 
+BLOCK_ROWS = 4096
+
 _PARTIAL_SCHEMA = (
-    "grp string, names array<string>, rows bigint, mx array<double>, my double, cxx array<double>, "
+    "grp string, blk bigint, names array<string>, rows bigint, mx array<double>, my double, cxx array<double>, "
     "cxy array<double>, syy double, lo array<double>, hi array<double>"
 )
 
 
-def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centred moments of every group present in one partition."""
-    acc: dict[str, list] = {}
-    names: dict[str, list] = {}
-    for pdf in batches:
-        for grp, part in pdf.groupby("grp", sort=False):
-            x = np.vstack(part["features"].to_numpy()).astype(float)
-            y = part["y"].to_numpy(dtype=float)
-            acc.setdefault(grp, []).append(_moments(x, y))
-            names.setdefault(grp, list(part["names"].iloc[0]))
-    rows = []
-    for grp, parts in acc.items():
-        m = parts[0]
-        for other in parts[1:]:
-            m = _merge(m, other)
-        n, mx, my, cxx, cxy, syy, lo, hi = m
-        rows.append((grp, names[grp], n, mx.tolist(), my, cxx.ravel().tolist(), cxy.tolist(), syy, lo.tolist(), hi.tolist()))
-    yield pd.DataFrame(rows, columns=["grp", "names", "rows", "mx", "my", "cxx", "cxy", "syy", "lo", "hi"])
+def _block_moments(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Centred moments of one block of one group, over rows sorted by position."""
+    part = pdf.sort_values("pos", kind="stable")
+    x = np.vstack(part["features"].to_numpy()).astype(float)
+    y = part["y"].to_numpy(dtype=float)
+    n, mx, my, cxx, cxy, syy, lo, hi = _moments(x, y)
+    row = (part["grp"].iloc[0], int(part["blk"].iloc[0]), list(part["names"].iloc[0]), n, mx.tolist(), my,
+           cxx.ravel().tolist(), cxy.tolist(), syy, lo.tolist(), hi.tolist())
+    return pd.DataFrame([row], columns=["grp", "blk", "names", "rows", "mx", "my", "cxx", "cxy", "syy", "lo", "hi"])
 
 
 def _moments(x: np.ndarray, y: np.ndarray) -> tuple:
@@ -101,14 +93,18 @@ def solve(n: int, mx, my, cxx, cxy, syy, lo, hi, reg: float = REG_PARAM) -> tupl
 def fit_groups(rows: DataFrame, reg: float = REG_PARAM) -> DataFrame:
     """Fit one ridge model per group.
 
-    Input columns: ``grp`` (string), ``features`` (array<double>, equal width
-    within a group), ``names`` (array<string>, the column names, equal within
-    a group) and ``y`` (double).  Output: ``grp, feature, coefficient,
+    Input columns: ``grp`` (string), ``pos`` (row position within the group),
+    ``features`` (array<double>, equal width within a group), ``names``
+    (array<string>, the column names, equal within a group) and ``y``.  Output: ``grp, feature, coefficient,
     intercept, deviation, constant, rows`` with one row per group and column.
     """
-    partial = rows.select("grp", "features", "names", "y").mapInPandas(_partials, _PARTIAL_SCHEMA)
+    blocked = rows.select("grp", "pos", "features", "names", "y").withColumn(
+        "blk", F.floor(F.col("pos") / F.lit(BLOCK_ROWS))
+    )
+    partial = blocked.groupBy("grp", "blk").applyInPandas(_block_moments, _PARTIAL_SCHEMA)
 
     def merge_and_solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("blk", kind="stable")
         grp = pdf["grp"].iloc[0]
         parts = [
             (

@@ -89,6 +89,7 @@ def wide_rows(columns: DataFrame, targets: DataFrame) -> DataFrame:
     wide = columns.groupBy("site_id", "pos").agg(cells)
     return wide.join(targets, ["site_id", "pos"]).select(
         F.col("site_id").cast("string").alias("grp"),
+        "pos",
         F.col("_cells.value").alias("features"),
         F.col("_cells.feature").alias("names"),
         "y",

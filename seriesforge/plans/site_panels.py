@@ -123,7 +123,9 @@ def search_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_site_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed ridge coefficients and intercept per site over its training matrix."""
     matrix = training_matrix(spark, tables_dir)
-    rows = matrix.select(F.col("site_id").cast("string").alias("grp"), "features", "names", F.col("label").alias("y"))
+    rows = matrix.select(
+        F.col("site_id").cast("string").alias("grp"), "pos", "features", "names", F.col("label").alias("y")
+    )
     fitted = fit_groups(rows).where(F.col("rows") >= 2)
     return fitted.select(
         F.col("grp").cast("bigint").alias("site_id"), "feature", "coefficient", "intercept"

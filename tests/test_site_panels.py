@@ -34,8 +34,8 @@ def test_ridge_matches_reference_panel(spark):
     x = np.array([PANEL[k][0] for k in "ABC"]).T
     y = PANEL["C"][1]
     rows = spark.createDataFrame(
-        [("p", [float(v) for v in row], ["A", "B", "C"], float(t)) for row, t in zip(x, y)],
-        "grp string, features array<double>, names array<string>, y double",
+        [("p", i, [float(v) for v in row], ["A", "B", "C"], float(t)) for i, (row, t) in enumerate(zip(x, y))],
+        "grp string, pos bigint, features array<double>, names array<string>, y double",
     ).repartition(3)
     got = {r["feature"]: r for r in fit_groups(rows).collect()}
     assert [round(got[k]["coefficient"], 6) for k in "ABC"] == [0.169474, 0.06425, 3.710073]
@@ -53,3 +53,45 @@ def test_ridge_drops_constant_columns_and_constant_label():
     flat = np.zeros(3)
     beta, intercept, _ = solve(n, mx, 2.0, dx.T @ dx, dx.T @ flat, 0.0, x.min(axis=0), x.max(axis=0))
     assert list(beta) == [0.0, 0.0] and intercept == 2.0
+
+
+def _planted(folder):
+    from tests.brute import diff
+    from tests.tables import write_readings, write_sensors
+
+    rng = np.random.default_rng(11)
+    n = 90
+    a = rng.normal(size=n).cumsum()
+    # Made-up panel: the target's label is the lag-1 change of series a.
+    write_readings(folder, {"q.a": list(a), "q.b": list(rng.normal(size=n)), "q.t": list(rng.normal(size=n))},
+                   {"q.t": [float(v) for v in diff(list(a), 1)]})
+    write_sensors(folder, {"q.a": (9, "feature"), "q.b": (9, "feature"), "q.t": (9, "target")})
+
+
+def test_search_resumes_after_a_stop(spark, tmp_path):
+    from seriesforge.operators import search as G
+
+    tables = str(tmp_path / "tables")
+    _planted(tables)
+    whole = SP.site_feature_search(spark, tables, str(tmp_path / "whole")).orderBy("round").collect()
+    state = str(tmp_path / "stopped")
+    base, targets = SP.stored_panel(spark, tables, state)
+    G.search_rounds(spark, base, targets, f"{state}/rounds", max_features=1, k=1)
+    first = spark.read.parquet(f"{state}/rounds/round=1/winners").collect()
+    resumed = SP.site_feature_search(spark, tables, state).orderBy("round").collect()
+    assert [tuple(r) for r in resumed] == [tuple(r) for r in whole]
+    assert spark.read.parquet(f"{state}/rounds/round=1/winners").collect() == first
+
+
+def test_catalog_merge_adds_each_name_once(spark, tmp_path):
+    book = str(tmp_path / "catalog")
+    spark.createDataFrame(
+        [(1, " A", None, "svc"), (2, "A", None, "svc"), (3, "B$roll", None, "svc")],
+        "feature_id bigint, feature string, registered_at timestamp, registered_by string",
+    ).write.parquet(book)
+    new = spark.createDataFrame([("A",), ("A$diff",), ("B$roll",)], "feature string")
+    first = {r["feature"]: (r["feature_id"], r["is_new"]) for r in SP.merge_names(spark, book, new).collect()}
+    assert first == {"A": (1, False), "A$diff": (None, True), "B$roll": (3, False)}
+    second = {r["feature"]: r["is_new"] for r in SP.merge_names(spark, book, new).collect()}
+    assert not any(second.values())
+    assert spark.read.parquet(book).count() == 4
