@@ -211,32 +211,45 @@ def chunk_aggregate(series: DataFrame, size: int = 10, funcs: Sequence[str] = ("
     return series.groupBy(KEY, chunk).agg(F.count(F.lit(1)).alias("rows"), *aggs)
 
 
-def chunk_apply(series: DataFrame, size: int, fn: Callable[[np.ndarray], float]) -> DataFrame:
+def chunk_apply(series: DataFrame, size: int, fn: Callable[[np.ndarray], float], span: int = 1024) -> DataFrame:
     """Apply a user function to each chunk's values in time order.
 
-    ``fn`` receives a NumPy array of the chunk's values sorted by position and
-    returns one number.  Groups are ``(series_key, chunk)`` of at most
-    ``size`` rows, handed to pandas through Arrow with ``applyInPandas``.
+    ``fn`` receives a NumPy array of one chunk's values sorted by position and
+    returns one number.  Rows are partitioned by ``(series_key, chunk div
+    span)``, so a chunk never straddles partitions while a long series still
+    spreads over many, and sorted by ``(series_key, chunk, pos)`` inside each
+    partition.  ``mapInPandas`` then walks each partition's Arrow batches once,
+    carrying an unfinished chunk over to the next batch.
     """
     if size < 1:
         raise ValueError("chunk size must be >= 1")
-
-    def per_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        ordered = pdf.sort_values("pos", kind="stable")
-        return pd.DataFrame(
-            {
-                KEY: [ordered[KEY].iloc[0]],
-                "chunk": [int(ordered["chunk"].iloc[0])],
-                "rows": [len(ordered)],
-                "result": [float(fn(ordered["value"].to_numpy()))],
-            }
-        )
-
-    chunked = series.select(KEY, "pos", "value", F.floor(F.col("pos") / F.lit(int(size))).alias("chunk"))
-    return chunked.groupBy(KEY, "chunk").applyInPandas(
-        per_chunk, f"{KEY} string, chunk bigint, rows bigint, result double"
+    chunk = F.floor(F.col("pos") / F.lit(int(size)))
+    chunked = series.select(KEY, "pos", "value", chunk.alias("chunk"))
+    staged = chunked.repartition(F.col(KEY), F.floor(F.col("chunk") / F.lit(int(span)))).sortWithinPartitions(
+        KEY, "chunk", "pos"
     )
 
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        groups = pdf.groupby([KEY, "chunk"], sort=False)["value"]
+        out = groups.agg(["size", lambda v: float(fn(v.to_numpy()))]).reset_index()
+        out.columns = [KEY, "chunk", "rows", "result"]
+        return out
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            last = (pdf[KEY].iloc[-1], pdf["chunk"].iloc[-1])
+            tail = (pdf[KEY] == last[0]) & (pdf["chunk"] == last[1])
+            carry = pdf[tail]
+            if (~tail).any():
+                yield summarize(pdf[~tail])
+        if carry is not None and len(carry):
+            yield summarize(carry)
+
+    return staged.mapInPandas(run, f"{KEY} string, chunk bigint, rows bigint, result double")
+
 
 def last_minus_first(values: np.ndarray) -> float:
     """Last value minus first value of a chunk."""
