@@ -62,6 +62,25 @@ def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_counts(raw_readings(spark, tables_dir))
 
 
+def reading_quality_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings rows of every series key by first failed rule, superseded and kept.
+
+    Rows without a key cannot be attributed and are left out (the overall
+    report counts them).  Columns: ``series_key, rows, null_ts, bad_value,
+    bad_key, superseded, kept``; the last five sum to ``rows``.
+    """
+    readings = raw_readings(spark, tables_dir).where(F.col("series_key").isNotNull())
+    tagged = readings.select("series_key", "ts", failed_rule(readings).alias("reason"))
+    per_pair = tagged.groupBy("series_key", "ts", "reason").agg(F.count(F.lit(1)).alias("c"))
+    valid = F.col("reason").isNull()
+    return per_pair.groupBy("series_key").agg(
+        F.sum("c").alias("rows"),
+        *[F.coalesce(F.sum(F.when(F.col("reason") == r, F.col("c"))), F.lit(0)).alias(r) for r in RULES[1:]],
+        F.coalesce(F.sum(F.when(valid, F.col("c") - 1)), F.lit(0)).alias("superseded"),
+        F.count_if(valid).alias("kept"),
+    ).select("series_key", *[F.col(c).cast("bigint").alias(c) for c in ["rows", *RULES[1:], "superseded", "kept"]])
+
+
 def build_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the long series table, clustered by series; return it."""
     out = run_dir(spark, "build_series")
@@ -174,3 +193,19 @@ WITH usable AS (
 IMPORT_PACKED_SERIES_SQL = _USABLE_PACKS_SQL + """
 SELECT feature, i::BIGINT AS pos, len(value)::BIGINT AS n, value[i + 1] AS value, label[i + 1] AS label, pack_id
 FROM usable, range(len(value)) t(i)"""
+
+READING_QUALITY_BY_KEY_SQL = """
+WITH tagged AS (
+  SELECT series_key, ts,
+         CASE WHEN ts IS NULL THEN 'null_ts'
+              WHEN value IS NULL OR isnan(value) THEN 'bad_value'
+              WHEN strpos(series_key, '$') > 0 OR strpos(series_key, '#') > 0 THEN 'bad_key' END AS reason
+  FROM readings WHERE series_key IS NOT NULL
+), pairs AS (SELECT series_key, ts, reason, count(*) AS c FROM tagged GROUP BY series_key, ts, reason)
+SELECT series_key, sum(c)::BIGINT AS rows,
+       coalesce(sum(c) FILTER (WHERE reason = 'null_ts'), 0)::BIGINT AS null_ts,
+       coalesce(sum(c) FILTER (WHERE reason = 'bad_value'), 0)::BIGINT AS bad_value,
+       coalesce(sum(c) FILTER (WHERE reason = 'bad_key'), 0)::BIGINT AS bad_key,
+       coalesce(sum(c - 1) FILTER (WHERE reason IS NULL), 0)::BIGINT AS superseded,
+       (count(*) FILTER (WHERE reason IS NULL))::BIGINT AS kept
+FROM pairs GROUP BY series_key"""

@@ -9,6 +9,7 @@ from tests.compare import assert_frames_match, duck
 CASES = [
     (J.ingest_readings, J.INGEST_READINGS_SQL, ["series_key", "ts"]),
     (J.reading_quality_report, J.READING_QUALITY_REPORT_SQL, ["reason"]),
+    (J.reading_quality_by_key, J.READING_QUALITY_BY_KEY_SQL, ["series_key"]),
     (J.build_series_job, J.BUILD_SERIES_SQL, ["series_key", "pos"]),
     (J.series_index, J.SERIES_INDEX_SQL, ["series_key", "pos"]),
     (J.series_pack, J.SERIES_PACK_SQL, ["feature"]),
