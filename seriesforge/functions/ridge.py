@@ -1,8 +1,8 @@
 """Ridge fits of many small models at once, one per group.
 
-The score of a feature is its coefficient in the ridge model the original
-search fits: population covariances ``C`` of the columns, ``c`` with the label
-and ``s_y`` the label's population deviation give
+The score of a feature is its coefficient in the search's ridge model.  With
+population covariances ``C`` of the columns, ``c`` with the label and ``s_y``
+the label's population deviation, the model solves
 
     (C + (0.4 / s_y) * diag(C)) * beta = c,   intercept = mean(y) - beta . mean(x)
 

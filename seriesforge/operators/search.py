@@ -12,8 +12,6 @@ Series here are long rows ``(site_id, feature, pos, n, value, label)``, with
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from seriesforge.functions.ridge import fit_groups
 from seriesforge.operators import statistics as S
 from seriesforge.operators.layout import KEY, attach_per_series, block_size, circular, inside
 from seriesforge.operators.transforms import diff_column
+from seriesforge.sources.storage import build_once, published
 
 ROLL_SHIFT = 3
 SERIES = ["site_id", "feature", "pos", "n", "value", "label"]
@@ -147,7 +146,8 @@ def search_rounds(
 
     ``panel``: base series ``SERIES``; ``targets``: ``site_id, pos, y``.
     Round ``r`` writes its candidates, scores, winners and the winners'
-    values (``frontier``) under ``state_dir/round=r`` and then a ``_done`` marker, so a stopped run
+    values (``frontier``) into a new folder and then publishes it under
+    ``round_marker(state_dir, r)``, so a stopped run
     resumes at the first unfinished round and never repeats one.
     Returns ``site_id, round, rank, feature, score``.
     """
@@ -155,63 +155,46 @@ def search_rounds(
         raise ValueError("max_features and k must be >= 1")
     selected = panel.select(*SERIES)
     frontier = selected
+    done: dict[int, str] = {}
     for r in range(1, max_features + 1):
-        here = f"{state_dir}/round={r}"
-        if not _done(spark, here):
-            expand(frontier).write.mode("overwrite").parquet(f"{here}/candidates")
-            candidates = spark.read.parquet(f"{here}/candidates")
-            score(selected, candidates, targets).write.mode("overwrite").parquet(f"{here}/scores")
-            scores = spark.read.parquet(f"{here}/scores")
+
+        def run_round(att: str, frontier: DataFrame = frontier, selected: DataFrame = selected) -> None:
+            expand(frontier).write.parquet(f"{att}/candidates")
+            candidates = spark.read.parquet(f"{att}/candidates")
+            score(selected, candidates, targets).write.parquet(f"{att}/scores")
+            scores = spark.read.parquet(f"{att}/scores")
             varying = scores.where(F.col("is_candidate") & ~F.col("constant")).select("site_id").distinct()
-            winners = rank_candidates(scores.join(varying, "site_id", "left_semi"), k)
-            winners.write.mode("overwrite").parquet(f"{here}/winners")
-            chosen = spark.read.parquet(f"{here}/winners").select("site_id", "feature")
-            candidates.join(chosen, ["site_id", "feature"], "left_semi").select(*SERIES).write.mode(
-                "overwrite"
-            ).parquet(f"{here}/frontier")
-            _mark_done(spark, here)
-        frontier = spark.read.parquet(f"{here}/frontier").select(*SERIES)
+            rank_candidates(scores.join(varying, "site_id", "left_semi"), k).write.parquet(f"{att}/winners")
+            chosen = spark.read.parquet(f"{att}/winners").select("site_id", "feature")
+            candidates.join(chosen, ["site_id", "feature"], "left_semi").select(*SERIES).write.parquet(f"{att}/frontier")
+
+        done[r] = build_once(spark, round_marker(state_dir, r), run_round)
+        frontier = spark.read.parquet(f"{done[r]}/frontier").select(*SERIES)
         selected = selected.unionByName(frontier)
         if frontier.isEmpty():
             break
-    rounds = []
-    for r in range(1, max_features + 1):
-        here = f"{state_dir}/round={r}"
-        if _done(spark, here):
-            rounds.append(spark.read.parquet(f"{here}/winners").withColumn("round", F.lit(r)))
+    rounds = [spark.read.parquet(f"{att}/winners").withColumn("round", F.lit(r)) for r, att in done.items()]
     result = rounds[0]
     for extra in rounds[1:]:
         result = result.unionByName(extra)
     return result.select("site_id", "round", "rank", "feature", "score")
 
 
+def round_marker(state_dir: str, r: int) -> str:
+    return f"{state_dir}/round-{r}"
+
+
 def selected_values(spark: SparkSession, panel: DataFrame, targets: DataFrame, state_dir: str, max_features: int = 3) -> DataFrame:
     """Base series (round 0) and each stored round's winners at the panel positions."""
     parts = [panel.select("site_id", "feature", "pos", "value").withColumn("round", F.lit(0))]
     for r in range(1, max_features + 1):
-        here = f"{state_dir}/round={r}"
-        if _done(spark, here):
-            parts.append(spark.read.parquet(f"{here}/frontier").select("site_id", "feature", "pos", "value").withColumn("round", F.lit(r)))
+        att = published(spark, round_marker(state_dir, r))
+        if att is not None:
+            frontier = spark.read.parquet(f"{att}/frontier").select("site_id", "feature", "pos", "value")
+            parts.append(frontier.withColumn("round", F.lit(r)))
     rows = parts[0]
     for extra in parts[1:]:
         rows = rows.unionByName(extra)
     return rows.join(targets, ["site_id", "pos"]).select(
         "site_id", "feature", F.col("round").cast("int").alias("round"), "pos", "value", F.col("y").alias("label")
     )
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def _done(spark: SparkSession, here: str) -> bool:
-    fs, p = _fs(spark, os.path.join(here, "_done"))
-    return fs.exists(p)
-
-
-def _mark_done(spark: SparkSession, here: str) -> None:
-    fs, p = _fs(spark, os.path.join(here, "_done"))
-    fs.create(p, True).close()

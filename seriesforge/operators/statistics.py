@@ -7,9 +7,8 @@ runs before the shuffle on ``series_key``, so a long series costs one row per
 task on the wire.  Statistics centred on the series mean get the mean joined
 on ``(series_key, blk)`` first (``with_centre``).
 
-``compat`` forms give the numbers of the original library, whose difference
-operator pads with zeros and whose lag terms wrap around the series;
-``standard`` forms are the textbook definitions.
+``compat`` forms use a zero-padded difference and lag terms that wrap around
+the series; ``standard`` forms are the textbook definitions.
 """
 
 from __future__ import annotations
@@ -92,7 +91,7 @@ def time_reversal(lag: int, standard: bool) -> Column:
 def c3(lag: int, standard: bool) -> Column:
     """Mean for i < n - 2L of x[i] * a * b with a, b as in ``time_reversal``.
 
-    compat keeps the original edge cases: NaN when 2L = n (a mean of
+    compat keeps its own edge cases: NaN when 2L = n (a mean of
     nothing) and 0 when 2L > n.  standard gives 0 whenever 2L >= n.
     """
     if standard and lag < 0:

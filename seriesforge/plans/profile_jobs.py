@@ -29,9 +29,9 @@ STORED_SCHEMA = T.StructType(PROFILE_SCHEMA.fields + [T.StructField("bucket", T.
 COLUMNS = ["series_key", *PROFILE_COLUMNS]
 
 
-def write_profile(profile: DataFrame, path: str) -> None:
-    """Write (or, bucket by bucket, overwrite) the statistics table at ``path``."""
-    write_bucketed(profile.select(*COLUMNS), path, ["series_key"])
+def write_profile(profile: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the statistics table at ``path``; with ``replace``, swap in its buckets present in ``profile``."""
+    write_bucketed(profile.select(*COLUMNS), path, ["series_key"], replace=replace)
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +58,7 @@ def refresh_profile(spark: SparkSession, store_path: str, profile_path: str, tou
     buckets = keys.select(bucket_of(F.col("series_key")).alias("bucket")).distinct()
     kept = read_profile(spark, profile_path).join(buckets, "bucket", "left_semi").join(keys, "series_key", "left_anti")
     write_profile(kept.select(*COLUMNS).unionByName(fresh.select(*COLUMNS)), f"{staging}/profile")
-    write_profile(read_profile(spark, f"{staging}/profile"), profile_path)
+    write_profile(read_profile(spark, f"{staging}/profile"), profile_path, replace=True)
 
 
 def series_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:

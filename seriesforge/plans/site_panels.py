@@ -8,7 +8,6 @@ in their run folder and reuse it every round.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from seriesforge.operators import panel as P
 from seriesforge.operators import search as G
 from seriesforge.operators.layout import KEY
 from seriesforge.plans.tables import LONG_SERIES_SQL, catalog, sensors, site_series, trimmed
-from seriesforge.sources.storage import fingerprint, run_dir, shared_dir
+from seriesforge.sources.storage import build_once, fingerprint, published, run_dir, shared_dir
 
 SITE_BUCKETS = 64
 
@@ -84,11 +83,8 @@ def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_panel(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Write the panel to ``out/panel`` once; return it and its ``(site_id, pos, y)`` rows."""
-    path = f"{out}/panel"
-    fs, p = G._fs(spark, os.path.join(path, "_SUCCESS"))
-    if not fs.exists(p):
-        panel(spark, tables_dir).write.mode("overwrite").parquet(path)
+    """Write the panel under ``out`` once; return it and its ``(site_id, pos, y)`` rows."""
+    path = build_once(spark, f"{out}/panel", lambda folder: panel(spark, tables_dir).write.parquet(folder))
     stored = spark.read.parquet(path)
     targets = stored.groupBy("site_id", "pos").agg(F.max("y").alias("y"))
     return stored, targets
@@ -148,18 +144,19 @@ def site_feature_search(spark: SparkSession, tables_dir: str, state_dir: str | N
     state = state_dir or search_state(spark, tables_dir)
     base, targets = stored_panel(spark, tables_dir, state)
     results = G.search_rounds(spark, base, targets, f"{state}/rounds", max_features=3, k=1)
-    fs, p = G._fs(spark, f"{state}/results/_SUCCESS")
-    if not fs.exists(p):
-        results.write.mode("overwrite").parquet(f"{state}/results")
-        G.selected_values(spark, base, targets, f"{state}/rounds").write.mode("overwrite").parquet(f"{state}/selected")
-    return spark.read.parquet(f"{state}/results")
+
+    def write_tables(folder: str) -> None:
+        results.write.parquet(f"{folder}/results")
+        G.selected_values(spark, base, targets, f"{state}/rounds").write.parquet(f"{folder}/selected")
+
+    return spark.read.parquet(f"{build_once(spark, f'{state}/tables', write_tables)}/results")
 
 
 def selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base series and each round's winner of every site, at the panel positions."""
     state = search_state(spark, tables_dir)
     site_feature_search(spark, tables_dir, state)
-    return spark.read.parquet(f"{state}/selected")
+    return spark.read.parquet(f"{published(spark, f'{state}/tables')}/selected")
 
 
 def register_selected_features(spark: SparkSession, tables_dir: str) -> DataFrame:

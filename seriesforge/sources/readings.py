@@ -72,32 +72,3 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     """The clean observation table of a readings DataFrame, lazily."""
     valid, _ = split_valid(readings)
     return collapse(valid)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def ingest(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validate, quarantine and collapse the log at ``source``; return the clean table.
-
-    The clean table is written to ``clean_path`` and read back, so what the
-    caller sees is exactly what was stored.  Rerunning overwrites both tables
-    with the same content.
-    """
-    valid, quarantine = split_valid(read_readings(spark, source))
-    write_table(quarantine, quarantine_path)
-    write_table(collapse(valid), clean_path)
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
-
-
-def newer(candidate: str, stored: str) -> Column:
-    """True when the ``candidate`` row beats the ``stored`` row of one pair."""
-    order = ["arrived_at", "reading_id", "value"]
-    return F.struct(*[F.col(f"{candidate}.{c}") for c in order]) > F.struct(
-        *[F.col(f"{stored}.{c}") for c in order]
-    )

@@ -88,3 +88,32 @@ def materialized(
         if not fs.rename(src, dst) and not exists(spark, f"{path}/_SUCCESS"):
             raise RuntimeError(f"could not publish {path}")
     return spark.read.parquet(path)
+
+
+def published(spark: SparkSession, marker: str) -> str | None:
+    """The folder a ``publish`` marker points to, or None before it is written."""
+    if not exists(spark, marker):
+        return None
+    return spark.read.text(marker).first()[0]
+
+
+def publish(spark: SparkSession, marker: str, folder: str) -> None:
+    """Record ``folder`` as the finished output behind ``marker``."""
+    fs, p = _fs(spark, marker)
+    out = fs.create(p, False)
+    out.write(bytearray(folder.encode("utf-8")))
+    out.close()
+
+
+def build_once(spark: SparkSession, marker: str, build: Callable[[str], None]) -> str:
+    """Run ``build(folder)`` into a new folder unless ``marker`` already names one.
+
+    A stopped attempt leaves its folder behind unpublished; the next attempt
+    writes a new folder, so nothing is ever overwritten.
+    """
+    done = published(spark, marker)
+    if done is None:
+        done = f"{marker}-attempt-{uuid.uuid4().hex[:8]}"
+        build(done)
+        publish(spark, marker, done)
+    return done

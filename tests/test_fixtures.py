@@ -1,4 +1,4 @@
-"""The original library's asserted values and hand-derived cases, on tiny tables."""
+"""Known values of every operator on short hand-checked series, on tiny tables."""
 
 import math
 

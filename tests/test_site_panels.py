@@ -1,4 +1,4 @@
-"""Site matrices against reference SQL; ridge scores against the reference panel."""
+"""Site matrices against reference SQL; ridge scores against a known four-row panel."""
 
 import numpy as np
 import pytest
@@ -21,7 +21,7 @@ def test_matches_reference_sql(spark, data_root, scale, query, sql, key):
     assert_frames_match(query(spark, tables).toPandas(), duck(sql, tables), key)
 
 
-# The four-timestamp panel of series A, B and C used by the original tests;
+# A four-timestamp panel of series A, B and C with known ridge coefficients;
 # slots are A, B, C and C's labels are the target.
 PANEL = {
     "A": ([1.2, 1.2, 12.2, 4.2], [2.21, 3.4, 5.6, 2.3]),
@@ -70,6 +70,7 @@ def _planted(folder):
 
 def test_search_resumes_after_a_stop(spark, tmp_path):
     from seriesforge.operators import search as G
+    from seriesforge.sources.storage import published
 
     tables = str(tmp_path / "tables")
     _planted(tables)
@@ -77,14 +78,17 @@ def test_search_resumes_after_a_stop(spark, tmp_path):
     state = str(tmp_path / "stopped")
     base, targets = SP.stored_panel(spark, tables, state)
     G.search_rounds(spark, base, targets, f"{state}/rounds", max_features=1, k=1)
-    first = spark.read.parquet(f"{state}/rounds/round=1/winners").collect()
+    round_one = published(spark, G.round_marker(f"{state}/rounds", 1))
+    first = spark.read.parquet(f"{round_one}/winners").collect()
     resumed = SP.site_feature_search(spark, tables, state).orderBy("round").collect()
     assert [tuple(r) for r in resumed] == [tuple(r) for r in whole]
-    assert spark.read.parquet(f"{state}/rounds/round=1/winners").collect() == first
+    assert published(spark, G.round_marker(f"{state}/rounds", 1)) == round_one
+    assert spark.read.parquet(f"{round_one}/winners").collect() == first
 
 
 def test_catalog_merge_adds_each_name_once(spark, tmp_path):
     book = str(tmp_path / "catalog")
+    # Made-up catalogue rows: a name registered twice (once with a leading space) and a chained name.
     spark.createDataFrame(
         [(1, " A", None, "svc"), (2, "A", None, "svc"), (3, "B$roll", None, "svc")],
         "feature_id bigint, feature string, registered_at timestamp, registered_by string",
