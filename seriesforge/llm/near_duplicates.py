@@ -5,15 +5,16 @@ in text order.  5-grams are labelled with their occurrence number, so that a
 repeated one counts as often as it stands.  Equal sketches point to texts with
 a small edit distance; a banded alignment of the labelled 5-grams then decides.
 
-Documents that share a sketch are compared with one representative of the
-sketch and one of each pair of sketches, not with each other, so the number of
-comparisons grows with the documents and not with the square of a group.
+Documents that share a sketch are compared with representatives of the sketch,
+not with each other, so the number of comparisons grows with the documents and
+not with the square of a group.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -115,11 +116,30 @@ def content_of(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def candidate_pairs(contents: DataFrame) -> DataFrame:
-    """Pairs of each ``content`` with the representatives of its buckets, from ``content`` and ``keys``."""
-    members = contents.select("content", F.explode("keys").alias("key"))
-    buckets = members.groupBy("key").agg(F.min("content").alias("other"), F.count("*").alias("size")).where("size > 1")
-    return members.join(buckets, "key").where("content != other").select("content", "other").distinct()
+def shared_buckets(contents: DataFrame) -> DataFrame:
+    """``key``, ``content`` and ``first_id`` for every bucket that holds more than one content."""
+    members = contents.select("content", "first_id", F.explode("keys").alias("key"))
+    return members.join(members.groupBy("key").count().where("count > 1").select("key"), "key")
+
+
+def representative_pairs(members: DataFrame, leaders: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs of each content with two representatives of each of its buckets.
+
+    The first turn takes the earliest document, from which copies are often
+    made, and one chosen by hash; later turns take two others by hash and leave
+    out pairs that ``leaders`` already joins.
+    """
+    hashed = F.struct(F.xxhash64("content", "key", F.lit(turn)).alias("order"), "content")
+    second = F.min(F.struct("first_id", "content")) if leaders is None else F.max(hashed)
+    chosen = members.groupBy("key").agg(F.array(F.min(hashed)["content"], second["content"]).alias("others"))
+    pairs = members.join(chosen, "key").select("content", F.explode("others").alias("other")).where("content != other")
+    pairs = pairs.select(F.greatest("content", "other").alias("content"), F.least("content", "other").alias("other")).distinct()
+    if leaders is None:
+        return pairs
+    for side in ("content", "other"):
+        own = leaders.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
+        pairs = pairs.join(own, side, "left")
+    return pairs.where("coalesce(_content, content) != coalesce(_other, other)").select("content", "other")
 
 
 def verified_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -135,7 +155,12 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``content`` and ``leader`` of every text that is similar to a different text."""
+    """``content`` and ``leader`` of every text that is linked to a different text.
+
+    Turns of comparisons go on until one finds no link between two classes, so
+    a member that resembles another member but not the first representatives
+    is not lost.
+    """
     folder = run_dir(spark, "near-duplicates")
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
@@ -146,16 +171,22 @@ def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     def keys(texts: pd.Series) -> pd.Series:
         return pd.Series([bucket_keys(text) for text in texts], dtype=object)
 
-    texts = docs.where("text is not null").select(content_of(F.col("text")).alias("content"), "text")
-    sketched = texts.select("content", keys("text").alias("keys"))
-    contents = stored("contents", sketched.groupBy("content").agg(F.first("keys").alias("keys")))
-    pairs = stored("pairs", candidate_pairs(contents))
-    involved = pairs.select(F.explode(F.array("content", "other")).alias("content")).distinct()
+    texts = docs.where("text is not null").select(content_of(F.col("text")).alias("content"), "doc_id", "text")
+    contents = stored("contents", texts.withColumn("keys", keys("text")).groupBy("content").agg(
+        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")
+    ))
+    members = stored("members", shared_buckets(contents))
+    involved = members.select("content").distinct()
     needed = stored("texts", texts.join(involved, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")))
-    links = stored("links", verified_pairs(pairs, needed))
-    return connected_components(spark, links, "content", "other", f"{folder}/components").select(
-        F.col("node").alias("content"), F.col("component").alias("leader")
-    )
+    leaders, links = None, []
+    for turn in count():
+        pairs = stored(f"pairs-{turn}", representative_pairs(members, leaders, turn))
+        found = stored(f"links-{turn}", verified_pairs(pairs, needed))
+        links.append(f"{folder}/links-{turn}")
+        if leaders is None or not found.isEmpty():
+            leaders = connected_components(spark, spark.read.parquet(*links), "content", "other", f"{folder}/components-{turn}")
+        else:
+            return leaders.select(F.col("node").alias("content"), F.col("component").alias("leader"))
 
 
 def duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
