@@ -130,6 +130,7 @@ def with_neighbors(
     exploded = series.select(KEY, "n", "value", *keep, F.explode(copies).alias("_c")).select(
         KEY, "n", "value", *keep, F.col("_c.blk").alias("blk"), F.col("_c.vpos").alias("pos")
     )
+    exploded = exploded.repartition(KEY, "blk")  # rows joined by series would else stay one task per series
     w = Window.partitionBy(KEY, "blk").orderBy("pos")
     shifted = [
         (F.lead("value", o) if o > 0 else F.lag("value", -o)).over(w).alias(neighbor_name(o))

@@ -364,7 +364,7 @@ def friedrich_coefficients(series: DataFrame, m: int = 1, r: int = 10) -> DataFr
     big = rem * (q + 1)
     rank = F.col("_rank")
     bin_id = F.when(rank < big, F.floor(rank / (q + 1))).otherwise(rem + F.floor((rank - big) / q))
-    means = ranked.groupBy(KEY, bin_id.alias("bin")).agg(F.avg("level").alias("lv"), F.avg("step").alias("st"))
+    means = ranked.groupBy(KEY, bin_id.alias("bin")).agg(F.when(F.min("level") == F.max("level"), F.min("level")).otherwise(F.avg("level")).alias("lv"), F.avg("step").alias("st"))
     if m == 1:
         fit = means.groupBy(KEY).agg(
             F.count_distinct("lv").alias("_d"),

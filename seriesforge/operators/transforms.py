@@ -2,57 +2,32 @@
 
 Every function takes the long series table (``series_key, pos, n, value`` and
 usually ``ts, label``) and returns long rows.  Neighbour reads go through
-``with_neighbors`` (block windows with halos) for small offsets and through an
-equi-join on the shifted position for large ones, so no function needs a
-whole series in one task.
+``with_neighbors`` (block windows with halos), so no function needs a whole
+series in one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from seriesforge.operators.layout import (
     BLOCK_ROWS,
     KEY,
     attach_per_series,
-    circular,
     inside,
     true_runs,
     with_neighbors,
 )
 
-# Offsets up to this size are read with halo windows; larger ones by a join.
-HALO_LIMIT = 64
-
-
-def shifted(series: DataFrame, offset: int, wrap: bool, name: str = "shifted") -> DataFrame:
-    """Add ``name`` = ``x[pos + offset]`` (``mod n`` when ``wrap``) to every row.
-
-    Small offsets use one block window; larger ones join the series to itself
-    on ``(series_key, target position)``, which spreads every series over the
-    shuffle by position.
-    """
-    if abs(offset) <= HALO_LIMIT:
-        rows = with_neighbors(series, [offset], keep=[c for c in series.columns if c not in (KEY, "pos", "n", "value")])
-        col = circular(offset) if wrap else inside(offset)
-        return rows.withColumn(name, col).drop(*[c for c in rows.columns if c.startswith("x_")], "blk")
-    target = F.pmod(F.col("pos") + offset, F.col("n")) if wrap else F.col("pos") + offset
-    source = series.select(KEY, F.col("pos").alias("_src"), F.col("value").alias(name))
-    return series.withColumn("_src", target).join(source, [KEY, "_src"], "left").drop("_src")
-
-
-def roll(series: DataFrame, shift: int = 3) -> DataFrame:
-    """Circular left shift: ``y[i] = x[(i + shift) mod n]``; labels stay in place."""
-    return shifted(series, int(shift), wrap=True, name="rolled").select(
-        KEY, "pos", "n", F.col("rolled").alias("value"), *[c for c in ("ts", "label") if c in series.columns]
-    )
-
 
 def diff_column(lag: int, standard: bool) -> Column:
     """``x[pos] - x[pos - lag]`` on a neighbour table.
@@ -70,54 +45,44 @@ def diff_column(lag: int, standard: bool) -> Column:
     return F.col("value") - F.coalesce(prev, F.lit(0.0))
 
 
-def diff(series: DataFrame, lag: int = 1, standard: bool = False) -> DataFrame:
-    """Lag-``lag`` difference; see ``diff_column``."""
-    if lag < 0:
-        raise ValueError("diff lag must be >= 0")
-    keep = [c for c in ("ts", "label") if c in series.columns]
-    if lag == 0:
-        return series.select(KEY, "pos", "n", (F.col("value") * 0.0).alias("value"), *keep)
-    rows = shifted(series, -lag, wrap=False, name="_prev")
-    prev = F.col("_prev") if standard else F.coalesce(F.col("_prev"), F.lit(0.0))
-    return rows.select(KEY, "pos", "n", (F.col("value") - prev).alias("value"), *keep)
-
-
-def pow2_decimal(d: Column) -> Column:
-    """``2**d`` as an exact ``decimal(38,0)`` for ``0 <= d <= 124``, else null."""
-    low = F.pow(F.lit(2.0), F.least(d, F.lit(62))).cast("long").cast("decimal(38,0)")
-    high = F.pow(F.lit(2.0), F.greatest(d - 62, F.lit(0))).cast("long").cast("decimal(38,0)")
-    return F.when(d <= 124, F.try_multiply(low, high))
-
-
 def exact_sums(series: DataFrame) -> DataFrame:
-    """``series_key, xsum``: the exact sum of each series' values, rounded once to a double.
+    """``series_key, xsum``: the exact sum of each series' finite values, rounded once to a double.
 
     Every value is split as an integer times a power of two: within one
     binary exponent ``e``, ``value * 2**(54 - e)`` is an exact 64-bit integer.
     Integers are summed per ``(series, e)`` in ``decimal(38,0)`` (partial
-    aggregation, so a long series is summed in parallel), and the few
-    exponent groups of a series are combined with exact power-of-two factors.
-    ``xsum`` is null when the range of exponents is too wide for that.
+    aggregation, so a long series is summed in parallel).  The sums of a
+    series, at most one per exponent of a double, are then added as whole
+    numbers of any length, so values may differ in size as far as doubles can.
+    A sum beyond the range of doubles is infinite.
     """
     v = F.col("value")
-    e = F.floor(F.log2(F.abs(v))).cast("int")
-    scaled = (v * F.pow(F.lit(2.0), F.lit(54) - F.col("_e"))).try_cast("long")
+    half = F.floor((F.lit(54) - F.col("_e")) / 2)  # in two steps, as 2**(54 - e) alone can leave the range of doubles
+    scaled = v * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), F.lit(54) - F.col("_e") - half)
     parts = (
-        series.where(v != 0)
-        .select(KEY, v, e.alias("_e"))
-        .withColumn("_m", scaled)
+        series.where((v != 0) & (F.abs(v) < float("inf")))
+        .select(KEY, v, F.floor(F.log2(F.abs(v))).cast("int").alias("_e"))
         .groupBy(KEY, "_e")
-        .agg(F.sum(F.col("_m").cast("decimal(38,0)")).alias("_s"), F.count_if(F.col("_m").isNull()).alias("_bad"))
-    )
-    per_key = parts.groupBy(KEY).agg(
-        F.min("_e").alias("_e0"), F.sum("_bad").alias("_bad"), F.collect_list(F.struct("_e", "_s")).alias("_p")
-    )
-    zero = F.lit(0).cast("decimal(38,0)")
-    total = F.aggregate(
-        "_p", zero, lambda acc, p: F.try_add(acc, F.try_multiply(p["_s"], pow2_decimal(p["_e"] - F.col("_e0"))))
+        .agg(F.sum(scaled.cast("long").cast("decimal(38,0)")).alias("_s"))
     )
-    rounded = total.cast("double") * F.pow(F.lit(2.0), F.col("_e0") - F.lit(54))
-    return per_key.select(KEY, F.when(F.col("_bad") == 0, rounded).alias("xsum"))
+
+    @pandas_udf("double")
+    def added(exponents: pd.Series, sums: pd.Series) -> pd.Series:
+        return pd.Series([_scaled_sum(e, s) for e, s in zip(exponents, sums)], dtype=float)
+
+    per_key = parts.groupBy(KEY).agg(F.collect_list(F.struct("_e", "_s")).alias("_p"))
+    return per_key.select(KEY, added(F.col("_p._e"), F.col("_p._s")).alias("xsum"))
+
+
+def _scaled_sum(exponents: Sequence[int], sums: Sequence[Decimal]) -> float:
+    """The sum of ``sums[i] * 2**(exponents[i] - 54)``, rounded once."""
+    least = int(min(exponents))
+    total = sum(int(s) << (int(e) - least) for e, s in zip(exponents, sums))
+    shift = least - 54
+    try:
+        return float(total << shift) if shift >= 0 else total / (1 << -shift)
+    except OverflowError:
+        return math.copysign(math.inf, total)
 
 
 def moments(series: DataFrame) -> DataFrame:
@@ -129,7 +94,7 @@ def moments(series: DataFrame) -> DataFrame:
     """
     basic = series.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mu"),
+        F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value")).alias("mu"),
         F.stddev_pop("value").alias("sd"),
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
@@ -143,16 +108,17 @@ def with_moments(series: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
     return attach_per_series(blocked, moments(series), block)
 
 
-def above_mean(mu: str = "mu", lo: str = "lo", hi: str = "hi") -> Column:
+def above_mean(lo: str = "lo", hi: str = "hi") -> Column:
     """Strictly above the series mean; never true for a constant series.
 
     The mean is the exact sum rounded to a double, divided by ``n``, so the
-    test does not depend on the order in which partial sums were added.
+    test does not depend on the order in which partial sums were added.  A
+    series with infinite values has an infinite mean, and with values of both
+    signs infinite it has none; no value lies above it then.
     """
-    exact_mean = F.coalesce(F.col("xsum"), F.lit(0.0)) / F.col("n")
-    has_exact = F.col("xsum").isNotNull() | (F.col(lo) == 0) & (F.col(hi) == 0)
-    test = F.col("value") > F.when(has_exact, exact_mean).otherwise(F.col(mu))
-    return test & (F.col(lo) < F.col(hi))
+    infinite = (F.col(hi) == float("inf")) | (F.col(lo) == float("-inf"))
+    mean = F.when(infinite, F.col(lo) + F.col(hi)).otherwise(F.coalesce(F.col("xsum"), F.lit(0.0)) / F.col("n"))
+    return (F.col("value") > mean) & (F.col(lo) < F.col(hi))
 
 
 def zscore(mu: str = "mu", sd: str = "sd") -> Column:
