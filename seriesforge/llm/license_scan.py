@@ -107,6 +107,9 @@ TEMPLATES = [
     (0.5, r"(?:see|read|refer to|copy of) (?:the )?{name}"),
 ]
 
+#: Strength of a license's full name by itself.
+TITLE = 0.6
+
 #: Keyword, label and opening words of license bodies.
 BODIES = [
     ("permission is hereby granted", "mit", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -148,6 +151,7 @@ def rules() -> list[Rule]:
     """All signature rules, strongest first; within one strength in the order of ``NAMES``."""
     listed = [(1.0, keyword, label, body) for keyword, label, body in BODIES]
     listed += [(s, keyword, label, t.format(name=name)) for s, t in TEMPLATES for keyword, label, name in NAMES]
+    listed += [(TITLE, keyword, label, name) for keyword, label, name in NAMES if "license" in name and "(?: license)" not in name]
     listed.sort(key=lambda rule: -rule[0])
     return [Rule(i, s, k, label, re.compile(rf"(?<!\S){p}(?!\S)")) for i, (s, k, label, p) in enumerate(listed)]
 
