@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from seriesforge.llm.components import connected_components
-from seriesforge.llm.text import plain_words, scattered
+from seriesforge.llm.text import per_text, plain_words, scattered
 from seriesforge.sources.storage import run_dir
 
 NGRAM = 5
@@ -78,13 +78,13 @@ def order_sketches(ngrams: np.ndarray) -> np.ndarray:
     return np.concatenate(sketches)
 
 
-def bucket_keys(text: str | None) -> list[int]:
-    """Keys of the buckets a text falls into: one per sketch and one per pair of neighbouring sketches."""
+def bucket_keys(text: str | None) -> tuple[int, list[int]]:
+    """Number of 5-grams, and keys of the text's buckets: one per sketch and one per pair of neighbouring sketches."""
     ngrams = labelled_ngrams(text or "")
     if not len(ngrams):
-        return []
+        return 0, []
     single = order_sketches(ngrams)
-    return np.append(single, scattered(single * _ODD + np.roll(single, 1))).view(np.int64).tolist()
+    return len(ngrams), np.append(single, scattered(single * _ODD + np.roll(single, 1))).view(np.int64).tolist()
 
 
 def aligned(a: np.ndarray, b: np.ndarray) -> int:
@@ -117,8 +117,8 @@ def content_of(text: Column) -> Column:
 
 
 def shared_buckets(contents: DataFrame) -> DataFrame:
-    """``key``, ``content`` and ``first_id`` for every bucket that holds more than one content."""
-    members = contents.select("content", "first_id", F.explode("keys").alias("key"))
+    """``key``, ``content``, ``first_id`` and ``size`` for every bucket that holds more than one content."""
+    members = contents.select("content", "first_id", "buckets.size", F.explode("buckets.keys").alias("key"))
     return members.join(members.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
@@ -127,12 +127,16 @@ def representative_pairs(members: DataFrame, leaders: DataFrame | None, turn: in
 
     The first turn takes the earliest document, from which copies are often
     made, and one chosen by hash; later turns take two others by hash and leave
-    out pairs that ``leaders`` already joins.
+    out pairs that ``leaders`` already joins.  Texts whose sizes alone rule out
+    similarity make no pair.
     """
-    hashed = F.struct(F.xxhash64("content", "key", F.lit(turn)).alias("order"), "content")
-    second = F.min(F.struct("first_id", "content")) if leaders is None else F.max(hashed)
-    chosen = members.groupBy("key").agg(F.array(F.min(hashed)["content"], second["content"]).alias("others"))
-    pairs = members.join(chosen, "key").select("content", F.explode("others").alias("other")).where("content != other")
+    text = F.struct("content", "size").alias("text")
+    hashed = F.struct(F.xxhash64("content", "key", F.lit(turn)).alias("order"), text)
+    second = F.min(F.struct("first_id", text)) if leaders is None else F.max(hashed)
+    chosen = members.groupBy("key").agg(F.array(F.min(hashed)["text"], second["text"]).alias("others"))
+    pairs = members.join(chosen, "key").select("content", "size", F.explode("others").alias("_other"))
+    near = F.least("size", "_other.size") >= F.lit(MIN_SIMILARITY) * F.greatest("size", "_other.size")
+    pairs = pairs.where(near).select("content", F.col("_other.content").alias("other")).where("content != other")
     pairs = pairs.select(F.greatest("content", "other").alias("content"), F.least("content", "other").alias("other")).distinct()
     if leaders is None:
         return pairs
@@ -167,26 +171,23 @@ def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    @pandas_udf("array<long>")
-    def keys(texts: pd.Series) -> pd.Series:
-        return pd.Series([bucket_keys(text) for text in texts], dtype=object)
-
+    buckets = per_text(F.col("text"), "size long, keys array<long>", bucket_keys)
     texts = docs.where("text is not null").select(content_of(F.col("text")).alias("content"), "doc_id", "text")
-    contents = stored("contents", texts.withColumn("keys", keys("text")).groupBy("content").agg(
-        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")
+    contents = stored("contents", texts.withColumn("buckets", buckets).groupBy("content").agg(
+        F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets")
     ))
     members = stored("members", shared_buckets(contents))
     involved = members.select("content").distinct()
     needed = stored("texts", texts.join(involved, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")))
-    leaders, links = None, []
+    leaders = None
     for turn in count():
         pairs = stored(f"pairs-{turn}", representative_pairs(members, leaders, turn))
-        found = stored(f"links-{turn}", verified_pairs(pairs, needed))
-        links.append(f"{folder}/links-{turn}")
-        if leaders is None or not found.isEmpty():
-            leaders = connected_components(spark, spark.read.parquet(*links), "content", "other", f"{folder}/components-{turn}")
-        else:
-            return leaders.select(F.col("node").alias("content"), F.col("component").alias("leader"))
+        links = stored(f"links-{turn}", verified_pairs(pairs, needed))
+        if leaders is not None:
+            if links.isEmpty():
+                return leaders.select(F.col("node").alias("content"), F.col("component").alias("leader"))
+            links = links.union(leaders.select("node", "component"))
+        leaders = connected_components(spark, links, "content", "other", f"{folder}/components-{turn}")
 
 
 def duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
