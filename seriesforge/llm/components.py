@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ def _with_least(links: DataFrame) -> DataFrame:
     return links.join(least.select("node", F.least("node", "_other").alias("least")), "node")
 
 
+def _all_settled(stars: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none itself."""
+    ends = stars.select("node", F.lit(1).alias("out"), F.lit(0).alias("head")).union(
+        stars.select("other", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("head").alias("head"))
+    return nodes.where("out + head > 1").count() == 0
+
+
 def connected_components(spark: SparkSession, links: DataFrame, node: str, other: str, folder: str) -> DataFrame:
     """``node`` and ``component``, the least node of its component, for all nodes of ``links``.
 
@@ -21,8 +32,7 @@ def connected_components(spark: SparkSession, links: DataFrame, node: str, other
     """
     ends = links.select(F.col(node).alias("a"), F.col(other).alias("b")).where("a != b")
     stars = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
-    known, turn = None, 0
-    while True:
+    for turn in count():
         both = stars.union(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _with_least(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
         small = _with_least(large.distinct())
@@ -31,9 +41,7 @@ def connected_components(spark: SparkSession, links: DataFrame, node: str, other
         ).distinct()
         small.write.parquet(f"{folder}/{turn}")
         stars = spark.read.parquet(f"{folder}/{turn}")
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == known:
+        if _all_settled(stars):
             break
-        known, turn = state, turn + 1
     least = stars.select("other").distinct()
     return stars.select("node", F.col("other").alias("component")).union(least.select("other", "other"))

@@ -128,7 +128,8 @@ def representative_pairs(members: DataFrame, leaders: DataFrame | None, turn: in
     The first turn takes the earliest document, from which copies are often
     made, and one chosen by hash; later turns take two others by hash and leave
     out pairs that ``leaders`` already joins.  Texts whose sizes alone rule out
-    similarity make no pair.
+    similarity make no pair.  ``class`` and ``other_class`` are the classes that
+    a pair would join.
     """
     text = F.struct("content", "size").alias("text")
     hashed = F.struct(F.xxhash64("content", "key", F.lit(turn)).alias("order"), text)
@@ -139,11 +140,11 @@ def representative_pairs(members: DataFrame, leaders: DataFrame | None, turn: in
     pairs = pairs.where(near).select("content", F.col("_other.content").alias("other")).where("content != other")
     pairs = pairs.select(F.greatest("content", "other").alias("content"), F.least("content", "other").alias("other")).distinct()
     if leaders is None:
-        return pairs
-    for side in ("content", "other"):
-        own = leaders.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
-        pairs = pairs.join(own, side, "left")
-    return pairs.where("coalesce(_content, content) != coalesce(_other, other)").select("content", "other")
+        return pairs.select("content", "other", F.col("content").alias("class"), F.col("other").alias("other_class"))
+    for side, name in (("content", "class"), ("other", "other_class")):
+        own = leaders.select(F.col("node").alias(side), F.col("component").alias("_leader"))
+        pairs = pairs.join(own, side, "left").withColumn(name, F.coalesce("_leader", side)).drop("_leader")
+    return pairs.where("class != other_class")
 
 
 def verified_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -155,7 +156,14 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     others = texts.select(F.col("content").alias("other"), F.col("text").alias("other_text"))
     both = pairs.join(texts, "content").join(others, "other")
-    return both.where(alike("text", "other_text")).select("content", "other")
+    return both.where(alike("text", "other_text")).select(pairs.columns)
+
+
+def joined_classes(leaders: DataFrame, merged: DataFrame) -> DataFrame:
+    """``leaders`` after the classes in ``merged`` (``node``, ``component``) have become one."""
+    new = merged.select(F.col("node").alias("component"), F.col("component").alias("_least"))
+    moved = leaders.join(new, "component", "left").select("node", F.coalesce("_least", "component").alias("component"))
+    return moved.union(merged.join(leaders, "node", "left_anti").select("node", "component"))
 
 
 def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -183,11 +191,10 @@ def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     for turn in count():
         pairs = stored(f"pairs-{turn}", representative_pairs(members, leaders, turn))
         links = stored(f"links-{turn}", verified_pairs(pairs, needed))
-        if leaders is not None:
-            if links.isEmpty():
-                return leaders.select(F.col("node").alias("content"), F.col("component").alias("leader"))
-            links = links.union(leaders.select("node", "component"))
-        leaders = connected_components(spark, links, "content", "other", f"{folder}/components-{turn}")
+        if leaders is not None and links.isEmpty():
+            return leaders.select(F.col("node").alias("content"), F.col("component").alias("leader"))
+        merged = connected_components(spark, links, "class", "other_class", f"{folder}/components-{turn}")
+        leaders = merged if leaders is None else stored(f"leaders-{turn}", joined_classes(leaders, merged))
 
 
 def duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
