@@ -164,16 +164,19 @@ def attach_per_series(blocked: DataFrame, per_series: DataFrame, block: int) ->
     return blocked.join(expanded, [KEY, "blk"])
 
 
-def true_runs(blocked: DataFrame, mask: Column, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def true_runs(
+    blocked: DataFrame, mask: Column, keys: Sequence[str] = (KEY,), carry: Sequence[str] = (), measures: Sequence[Column] = ()
+) -> DataFrame:
     """Maximal runs of consecutive positions where ``mask`` holds.
 
     Input rows carry ``keys``, ``blk`` and ``pos``.  Output: ``keys``,
-    ``start_pos`` and ``length`` per run.  The last false position before each
+    ``start_pos`` and ``length`` per run, and the aggregates ``measures`` over
+    the columns ``carry`` of its rows.  The last false position before each
     row is found inside its block; rows before a block's first false position
     take it from a prefix maximum over the small per-block table.
     """
     keys = list(keys)
-    marked = blocked.select(*keys, "blk", "pos", mask.alias("_m"))
+    marked = blocked.select(*keys, "blk", "pos", *carry, mask.alias("_m"))
     false_pos = F.when(~F.col("_m"), F.col("pos"))
     per_block = marked.groupBy(*keys, "blk").agg(F.max(false_pos).alias("_lf"))
     before = Window.partitionBy(*keys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -184,7 +187,6 @@ def true_runs(blocked: DataFrame, mask: Column, keys: Sequence[str] = (KEY,)) ->
         marked.join(carried, [*keys, "blk"])
         .withColumn("_brk", brk)
         .where(F.col("_m"))
-        .groupBy(*keys, "_brk")
-        .agg(F.count(F.lit(1)).alias("length"))
-        .select(*keys, (F.col("_brk") + 1).alias("start_pos"), "length")
+        .groupBy(*keys, (F.col("_brk") + 1).alias("start_pos"))
+        .agg(F.count(F.lit(1)).alias("length"), *measures)
     )

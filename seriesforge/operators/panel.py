@@ -49,7 +49,12 @@ def training_matrix(site_rows: DataFrame, targets: DataFrame, block_ms: int = TI
 
     Columns: ``site_id, pos, ts, features, label, names, _cells``.
     """
-    rows = shared_rows(site_rows, targets, "ts").where(F.col("label").isNotNull())
+    return labelled_matrix(shared_rows(site_rows, targets, "ts"), block_ms)
+
+
+def labelled_matrix(shared: DataFrame, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+    """The training matrix from its ``shared_rows``."""
+    rows = shared.where(F.col("label").isNotNull())
     numbered = number_rows(rows, ["site_id"], ["ts"], F.floor(F.col("ts") / F.lit(block_ms)), n="rows")
     return numbered.select(
         "site_id",

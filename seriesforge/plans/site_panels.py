@@ -118,7 +118,11 @@ def search_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_site_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed ridge coefficients and intercept per site over its training matrix."""
-    matrix = training_matrix(spark, tables_dir)
+    return site_models(training_matrix(spark, tables_dir))
+
+
+def site_models(matrix: DataFrame) -> DataFrame:
+    """One row per site and column of its training matrix; sites with fewer than two rows have no model."""
     rows = matrix.select(
         F.col("site_id").cast("string").alias("grp"), "pos", "features", "names", F.col("label").alias("y")
     )
