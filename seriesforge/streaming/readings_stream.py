@@ -5,9 +5,11 @@ micro-batch, with the declared readings schema.  Every micro-batch is merged
 into the clean table with the same rule as a batch upsert (latest arrival,
 then greatest id, then greatest value), so late corrections replace earlier
 rows however late they are, and nothing is held in streaming state.  The
-merge is idempotent, so a micro-batch replayed after a failure or a restart
-from the checkpoint changes nothing.  An optional profile table is refreshed
-for the series each micro-batch touches.
+result of each merge is staged and published under the batch's number before
+the table changes.  A micro-batch replayed after a stop applies that same copy
+again, so the table, the quarantine and the touched series come out as without
+the stop.  An optional profile table is refreshed for the series each
+micro-batch touches.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesforge.plans.profile_jobs import create_profile, refresh_profile
-from seriesforge.sources.observation_store import create_store, merge_batch
-from seriesforge.sources.readings import READINGS_SCHEMA
+from seriesforge.sources.observation_store import apply_merge, create_store, stage_merge, write_batch_quarantine
+from seriesforge.sources.readings import READINGS_SCHEMA, split_valid
+from seriesforge.sources.storage import build_once
 
 
 def run_ingest_stream(
@@ -31,7 +34,7 @@ def run_ingest_stream(
     """Process every file now in ``source_dir`` and stop (resumable).
 
     ``work`` holds the clean table (``clean``), the quarantine, the stream
-    checkpoint and, with ``profile``, the statistics table (``profile``).
+    checkpoint (with the staged merges) and, with ``profile``, the statistics table (``profile``).
     Calling it again later processes only files that arrived since.
     """
     store, quarantine = f"{work}/clean", f"{work}/quarantine"
@@ -40,10 +43,13 @@ def run_ingest_stream(
         create_profile(spark, f"{work}/profile")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{work}/staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-        touched = merge_batch(spark, store, batch, quarantine, staging)
+        valid, bad = split_valid(batch)
+        merged = f"{work}/checkpoint/merges/{batch_id}"  # batch numbers start anew with a new checkpoint
+        staged = build_once(spark, merged, lambda folder: stage_merge(spark, store, valid, folder))
+        write_batch_quarantine(bad, quarantine, batch_id)
+        touched = apply_merge(spark, store, staged)
         if profile:
-            refresh_profile(spark, store, f"{work}/profile", touched, staging)
+            refresh_profile(spark, store, f"{work}/profile", touched, f"{staged}-refresh-{uuid.uuid4().hex[:8]}")
 
     stream = (
         spark.readStream.schema(READINGS_SCHEMA)
