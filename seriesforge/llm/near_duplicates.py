@@ -5,20 +5,23 @@ in text order.  5-grams are labelled with their occurrence number, so that a
 repeated one counts as often as it stands.  Equal sketches point to texts with
 a small edit distance; a banded alignment of the labelled 5-grams then decides.
 
-Documents that share a sketch are compared with representatives of the sketch,
-not with each other, so the number of comparisons grows with the documents and
-not with the square of a group.
+Documents that share a sketch are first compared with representatives of the
+sketch, which joins most classes with few comparisons.  Where a sketch still
+holds several classes, texts that share a rare 5-gram are compared across
+classes.  Similar texts always share one of their rarest fifth, so a passage
+that many different texts have in common hides no pair.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -31,6 +34,10 @@ MIN_SIMILARITY = 0.8
 SKETCHES = 12
 #: 5-grams per sketch.
 SAMPLED = 2
+#: Turns of comparisons with representatives before the remaining classes are compared by rare 5-grams.
+TURNS = 2
+#: Counters that tell rare 5-grams from common ones; several 5-grams share one.
+COUNTERS = 1 << 18
 #: Hash values computed at once for a long text.
 HASHES_AT_ONCE = 2_000_000
 
@@ -147,6 +154,74 @@ def representative_pairs(members: DataFrame, leaders: DataFrame | None, turn: in
     return pairs.where("class != other_class")
 
 
+def ngram_uses(texts: DataFrame) -> np.ndarray:
+    """How often 5-grams of each counter occur in the texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        uses = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(uses, labelled_ngrams(text) % np.uint64(COUNTERS), 1)
+        yield pd.DataFrame({"uses": [uses.tobytes()]})
+
+    parts = texts.select("text").mapInPandas(count, "uses binary").rdd.map(lambda row: np.frombuffer(row.uses, dtype=np.int64))
+    return np.zeros(COUNTERS, dtype=np.int64) + parts.treeAggregate(0, np.add, np.add)
+
+
+def rarest(ngrams: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The n-grams of which a similar text must have one, rarest first.
+
+    A similar text has at least ``MIN_SIMILARITY`` of the n-grams, so it cannot
+    miss more than the others.  All texts rank n-grams alike.
+    """
+    order = np.lexsort((ngrams, uses[ngrams % np.uint64(COUNTERS)]))
+    return ngrams[order[: len(ngrams) - ceil(MIN_SIMILARITY * len(ngrams) - 1e-9) + 1]]
+
+
+def unsettled_contents(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``content``, ``size`` and ``class`` of the texts in buckets that hold several classes."""
+    own = leaders.select(F.col("node").alias("content"), "component")
+    known = members.join(own, "content", "left").withColumn("class", F.coalesce("component", "content"))
+    several = known.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("key")
+    return known.join(several, "key").select("content", "size", "class").distinct()
+
+
+def shared_rare_ngrams(texts: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """``ngram``, its ``place`` and the text for rare n-grams that stand in several classes.
+
+    ``main`` is the class with most of the n-gram's texts.
+    """
+    uses = ngram_uses(texts)
+
+    @pandas_udf("array<long>")
+    def rare(text: pd.Series) -> pd.Series:
+        return pd.Series([rarest(labelled_ngrams(t), uses).view(np.int64) for t in text], dtype=object)
+
+    rows = texts.select("content", rare("text").alias("ngrams")).join(unsettled, "content")
+    rows = rows.select("content", "size", "class", F.posexplode("ngrams").alias("place", "ngram"))
+    same = Window.partitionBy("ngram")
+    rows = rows.withColumn("_least", F.min("class").over(same)).withColumn("_most", F.max("class").over(same))
+    return rows.where("_least != _most").drop("_least", "_most").withColumn("main", F.mode("class").over(same))
+
+
+def pairs_across_classes(shared: DataFrame) -> DataFrame:
+    """All pairs of texts from different classes that share a rare n-gram and can be similar.
+
+    Of the n-grams two texts share, the first has all others behind it in both,
+    which bounds their number.
+    """
+    one = shared.where("class != main").drop("main")
+    two = shared.select("ngram", *(F.col(c).alias(f"other_{c}") for c in ("content", "size", "class", "place")))
+    common = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = common * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = one.join(two, (one["ngram"] == two["ngram"]) & (F.col("class") != F.col("other_class")) & enough)
+    first = F.col("content") > F.col("other_content")
+    here, there = F.struct("content", "class"), F.struct(F.col("other_content").alias("content"), F.col("other_class").alias("class"))
+    pairs = pairs.select(F.when(first, here).otherwise(there).alias("a"), F.when(first, there).otherwise(here).alias("b"))
+    return pairs.distinct().select(
+        "a.content", F.col("b.content").alias("other"), "a.class", F.col("b.class").alias("other_class")
+    )
+
+
 def verified_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are similar."""
     @pandas_udf("boolean")
@@ -169,9 +244,9 @@ def joined_classes(leaders: DataFrame, merged: DataFrame) -> DataFrame:
 def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``content`` and ``leader`` of every text that is linked to a different text.
 
-    Turns of comparisons go on until one finds no link between two classes, so
-    a member that resembles another member but not the first representatives
-    is not lost.
+    After the turns with representatives, all texts that share a bucket with
+    another class are compared across classes wherever they can be similar, so
+    a member that resembles another member but no representative is not lost.
     """
     folder = run_dir(spark, "near-duplicates")
 
@@ -188,13 +263,15 @@ def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     involved = members.select("content").distinct()
     needed = stored("texts", texts.join(involved, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")))
     leaders = None
-    for turn in count():
-        pairs = stored(f"pairs-{turn}", representative_pairs(members, leaders, turn))
-        links = stored(f"links-{turn}", verified_pairs(pairs, needed))
-        if leaders is not None and links.isEmpty():
-            return leaders.select(F.col("node").alias("content"), F.col("component").alias("leader"))
+    for turn in range(TURNS + 1):
+        if turn < TURNS:
+            found = representative_pairs(members, leaders, turn)
+        else:
+            found = pairs_across_classes(stored("rare", shared_rare_ngrams(needed, unsettled_contents(members, leaders))))
+        links = stored(f"links-{turn}", verified_pairs(stored(f"pairs-{turn}", found), needed))
         merged = connected_components(spark, links, "class", "other_class", f"{folder}/components-{turn}")
         leaders = merged if leaders is None else stored(f"leaders-{turn}", joined_classes(leaders, merged))
+    return leaders.select(F.col("node").alias("content"), F.col("component").alias("leader"))
 
 
 def duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:

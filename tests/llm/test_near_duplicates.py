@@ -57,6 +57,16 @@ def test_classes_equal_all_pairs(spark, texts):
     assert all(size == sum(c == want[i] for c in want.values()) for i, (_, size) in found.items())
 
 
+def test_pairs_in_a_bucket_of_many_classes(spark, monkeypatch):
+    """Similar texts whose only common bucket is that of a passage in many other texts."""
+    passage = prose(999, 60)
+    texts = {i: f"{prose(500 + i, 70)} {passage}" for i in range(150)}
+    texts |= {1000 + i: edited(texts[i], 1, i) for i in range(0, 150, 3)}
+    monkeypatch.setattr(N, "bucket_keys", lambda text: (len(N.labelled_ngrams(text)), [1]))
+    found = {r.doc_id: r.class_id for r in N.duplicate_report(spark, table(spark, [*texts.items()])).collect()}
+    assert found == classes_by_all_pairs(texts)
+
+
 def test_one_of_each_class_stays(spark, texts):
     docs = table(spark, [*texts.items(), (7, texts[7]), (7, texts[7]), (None, texts[8])])
     kept = N.keep_one_of_each(spark, docs)
