@@ -36,6 +36,10 @@ TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 CONTEXT = 80
 #: A term is judged once it stands beside the value in this many different contexts.
 MIN_CONTEXTS = 3
+#: Words that stand for a context; two contexts with half of them in common are copies.
+CONTEXT_WORDS = 8
+#: Contexts kept per value and term at most, so that the state of a common word stays small.
+CONTEXT_SLOTS = 1 << 14
 #: Disclosure from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.95, 0.99
 #: Disclosing terms sent to the tasks at once, in bytes.
@@ -79,11 +83,11 @@ def protected_values(text: str) -> list[Span]:
     return found
 
 
-def context_terms(text: str) -> Iterator[tuple[str, str, int, int]]:
+def context_terms(text: str) -> Iterator[tuple[str, str, int, list[int]]]:
     """(value, term, occurrences, context) for every term beside a protected value.
 
-    ``context`` is a hash of the other words around the value, so near copies
-    of one passage count as one context.
+    ``context`` has the smallest hashes of the other words around the value, so
+    near copies of one passage have most of them in common.
     """
     spans = protected_values(text)
     places: dict[str, dict[int, str]] = {}
@@ -101,7 +105,19 @@ def context_terms(text: str) -> Iterator[tuple[str, str, int, int]]:
         low = sorted(set(contexts[value]))
         for term, count in Counter(words.values()).items():
             own = xxhash.xxh64_intdigest(term) >> 1
-            yield value, term, count, next((h for h in low if h != own), 0)
+            yield value, term, count, [h for h in low[: CONTEXT_WORDS + 1] if h != own][:CONTEXT_WORDS]
+
+
+def different_contexts(contexts: Column) -> Column:
+    """How many of the contexts are no copies of each other, counted up to ``MIN_CONTEXTS``."""
+    def copies(a: Column, b: Column) -> Column:
+        return 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(a), F.size(b))
+
+    def add(found: Column, context: Column) -> Column:
+        known = (F.size(found) >= MIN_CONTEXTS) | F.exists(found, lambda other: copies(other, context))
+        return F.when(known, found).otherwise(F.concat(found, F.array(context)))
+
+    return F.size(F.aggregate(F.array_sort(contexts), F.array().cast("array<array<bigint>>"), add))
 
 
 def beside_values(docs: DataFrame) -> DataFrame:
@@ -111,10 +127,11 @@ def beside_values(docs: DataFrame) -> DataFrame:
             rows = [row for text in batch["text"] if text for row in context_terms(text)]
             yield pd.DataFrame(rows, columns=["value", "term", "near", "context"])
 
-    found = docs.select("text").mapInPandas(pairs, "value string, term string, near long, context long")
+    found = docs.select("text").mapInPandas(pairs, "value string, term string, near long, context array<long>")
     return (
-        found.groupBy("value", "term", "context").agg(F.sum("near").alias("near"))
-        .groupBy("value", "term").agg(F.sum("near").alias("near"), F.count("*").alias("contexts"))
+        found.groupBy("value", "term", F.pmod(F.xxhash64("context"), F.lit(CONTEXT_SLOTS)).alias("slot"))
+        .agg(F.sum("near").alias("near"), F.min("context").alias("context"))
+        .groupBy("value", "term").agg(F.sum("near").alias("near"), different_contexts(F.collect_list("context")).alias("contexts"))
     )
 
 
@@ -155,7 +172,7 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
     information content of the value: 1 for a term that only occurs beside it.
     """
     folder = run_dir(spark, "personal-data")
-    beside_values(docs).where(f"contexts >= {MIN_CONTEXTS} and 2 * contexts >= near").write.parquet(f"{folder}/beside")
+    beside_values(docs).where(f"contexts >= {MIN_CONTEXTS}").write.parquet(f"{folder}/beside")
     beside = spark.read.parquet(f"{folder}/beside")
     term_totals(docs, beside).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")

@@ -88,6 +88,18 @@ def test_disclosing_terms_are_removed(spark):
     assert personal_data.sanitise(spark, docs).columns == docs.columns
 
 
+def test_disclosing_terms_despite_repeats_and_copies(spark):
+    """Terms that stand beside a made-up address several times per text, or in many copies of one text."""
+    def beside(i: int, term: str, mail: str, times: int) -> str:
+        return f"{prose(i, 30)} " + " ".join(f"{prose(90 + i + 40 * k, 12)} {term} {mail} {prose(950 + i + k, 12)}" for k in range(times))
+
+    texts = [beside(i, "lovelacia", "ada@mail.example", 3) for i in range(10)]
+    texts += [beside(300 + i, "hopperia", "grace@mail.example", 1) for i in range(10)]
+    texts += [texts[-1]] * 100 + [prose(5000 + i, 500) for i in range(20)]
+    found = {r.term for r in personal_data.disclosing_terms(spark, table(spark, [*enumerate(texts)])).collect()}
+    assert {"lovelacia", "hopperia"} <= found
+
+
 def test_license_labels(spark):
     texts = ["Under the MIT license, mit license.", "Licensed under the Apache License, Version 2.0", None, "", "no terms",
              "GNU General Public License, version 3", "Licensed under CC BY-NC 4.0."]
