@@ -28,12 +28,14 @@ PHRASES = {
 }
 
 #: Keyword, label and name pattern of each license family, over lower-cased words joined by one space.
+#: A keyword stands in every match of its pattern; one with outer spaces is a whole word.
 NAMES = [
     ("apache", "apache-2.0", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache", "apache-1.1", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache", "apache-1.0", r"apache(?: software)?(?: license)?(?: version)? 1 0"),
-    ("mit", "mit-0", r"mit(?: no attribution| 0)"),
-    ("mit", "mit", r"(?:mit|expat)"),
+    (" mit ", "mit-0", r"mit(?: no attribution| 0)"),
+    (" mit ", "mit", r"mit"),
+    (" expat ", "mit", r"expat"),
     ("bsd", "bsd-2-clause", r"(?:bsd 2 clause|simplified bsd|freebsd|2 clause bsd)"),
     ("bsd", "bsd-3-clause", r"(?:bsd 3 clause|new bsd|modified bsd|revised bsd|3 clause bsd)"),
     ("bsd", "bsd-4-clause", r"(?:bsd 4 clause|original bsd|4 clause bsd)"),
@@ -63,7 +65,8 @@ NAMES = [
     ("business source", "busl-1.1", r"business source license(?: version)?(?: 1 1)?"),
     ("server side", "sspl-1.0", r"server side public license(?: version)?(?: 1)?"),
     ("elastic", "elastic-2.0", r"elastic license(?: version)?(?: 2(?: 0)?)?"),
-    ("isc", "isc", r"(?:isc|internet systems consortium)"),
+    (" isc ", "isc", r"isc"),
+    ("internet systems consortium", "isc", r"internet systems consortium"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("libpng", "libpng-2.0", r"libpng(?: license)?(?: version)? 2(?: 0)?"),
     ("artistic", "artistic-1.0", r"(?:perl )?artistic license(?: version)? 1(?: 0)?"),
@@ -97,6 +100,9 @@ NAMES = [
     ("creative commons", "cc-by-nd", r"creative commons attribution no ?deriv(?:atives|s)(?: [1-4] [05])?"),
 ]
 
+#: Strength of a bare reference such as "see the ...".
+REFERENCE = 0.5
+
 #: Strength and phrase around a name, strongest first.
 TEMPLATES = [
     (1.0, r"spdx license identifier {name}(?: only| or later)?"),
@@ -104,7 +110,7 @@ TEMPLATES = [
           r" (?:under|using|subject to) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{name}(?: licen[cs]e)?"),
     (0.7, r"(?:the )?{name} licen[cs]e"),
     (0.7, r"licen[cs]e (?:is )?(?:the )?{name}"),
-    (0.5, r"(?:see|read|refer to|copy of) (?:the )?{name}"),
+    (REFERENCE, r"(?:see|read|refer to|copy of) (?:the )?{name}"),
 ]
 
 #: Strength of a license's full name by itself.
@@ -117,13 +123,14 @@ BODIES = [
     ("redistribution and use", "bsd", r"redistribution and use in source and binary forms with or without modification"),
     ("neither the name", "bsd-3-clause", r"neither the name of .{1,120}? nor the names of its contributors"),
     ("unencumbered", "unlicense", r"this is free and unencumbered software released into the public domain"),
-    ("freeware", "zlib", r"this software is provided as is without any express or implied warranty in no event"),
+    ("this software is provided as is", "zlib", r"this software is provided as is without any express or implied warranty in no event"),
     ("public domain", "public-domain", r"(?:released|dedicated|placed) (?:in|in to|into|to) the public domain"),
     ("all rights reserved", "proprietary", r"copyright .{1,120}? all rights reserved"),
 ]
 
-#: A text without any of these words matches no signature.
-GATE = (b"licen", b"spdx", b"public domain", b"permission", b"redistribution", b"copyright", b"released under")
+#: Keywords that are also everyday words ("See mit" is German for "lake with"): a bare reference to them
+#: counts only in a text that speaks of licenses.
+EVERYDAY = {" mit "}
 
 RESULT = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
@@ -170,13 +177,14 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
 
 def detect(words: list[bytes]) -> list[Detection]:
     """Signature detections that no stronger or longer detection contains, by position."""
-    joined = b" ".join(words)
-    if not any(word in joined for word in GATE):
-        return []
-    text = joined.decode("utf-8", "replace")
+    text = b" ".join(words).decode("utf-8", "replace")
+    padded = f" {text} "
+    present = {keyword for keyword in {rule.keyword for rule in rules()} if keyword in padded}
+    unclear = set() if "licen" in text else EVERYDAY
     hits = [
         (rule.priority, m.start(), m.end(), rule)
-        for rule in rules() if rule.keyword in text for m in rule.pattern.finditer(text)
+        for rule in rules() if rule.keyword in present and not (rule.strength == REFERENCE and rule.keyword in unclear)
+        for m in rule.pattern.finditer(text)
     ]
     if not hits:
         return []

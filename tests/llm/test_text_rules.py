@@ -100,6 +100,15 @@ def test_disclosing_terms_despite_repeats_and_copies(spark):
     assert {"lovelacia", "hopperia"} <= found
 
 
+def test_license_names_without_the_word_license():
+    texts = {
+        "distributed under the GPLv3": "gpl-3.0", "available under CC BY-SA 4.0": "cc-by-sa", "published under MPL 2.0": "mpl-2.0",
+        "see the WTFPL": "wtfpl", "released under Expat": "mit", "Der See mit dem Boot": "",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will": "zlib",
+    }
+    assert {text: license_scan.scan(text)[5] for text in texts} == texts
+
+
 def test_license_labels(spark):
     texts = ["Under the MIT license, mit license.", "Licensed under the Apache License, Version 2.0", None, "", "no terms",
              "GNU General Public License, version 3", "Licensed under CC BY-NC 4.0."]
