@@ -3,7 +3,8 @@
 A subword vocabulary packs ordinary words into few tokens.  Random keys have
 no frequent parts, so they need about one token for every one or two
 characters.  Runs of key characters with few characters per token are
-reported, after digests of known lengths and identifiers are set aside.
+reported, after digests of known lengths and identifiers are set aside.  Where
+a run also holds ordinary words, its costly parts are judged by themselves.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesforge.llm.text import Span, overlaps, per_text, sha256_hex, span_list
+from seriesforge.llm.text import Span, per_text, sha256_hex, span_list
 from seriesforge.llm.vocabulary import encoding
 
 ASSIGN = re.compile(
@@ -25,11 +26,13 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Hexadecimal digests (MD5, SHA-1, SHA-2 family), UUIDs and plain numbers: identifiers, not keys.
+MIN_LENGTH = 16
+#: Hexadecimal digests (MD5, SHA-1, SHA-2 family) and UUIDs: identifiers, not keys.
 KNOWN = re.compile(
-    r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_=/+-]+"
+    r"(?<![0-9A-Za-z])(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![0-9A-Za-z])"
 )
+PART = re.compile(r"[A-Za-z0-9]+")
 #: Strings with fewer characters per token than this count as random.
 MAX_CHARS_PER_TOKEN = 2.0
 
@@ -48,20 +51,42 @@ def known_formats(text: str) -> list[Span]:
     return sorted(found, key=_order)
 
 
-def is_random(candidate: str, tokens) -> bool:
-    """Whether a run of key characters mixes letters and digits and is costly to tokenize."""
-    if KNOWN.fullmatch(candidate) or not (re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate)):
+def is_costly(part: str, tokens) -> bool:
+    """Whether a string has few characters per token; capitals are also judged in lower case, as words are cheap there."""
+    if not re.search("[A-Za-z]", part):
         return False
-    return len(candidate) < MAX_CHARS_PER_TOKEN * len(tokens.encode_ordinary(candidate))
+    forms = {part, part.lower()} if part.isupper() and part.isalpha() else {part}
+    return all(len(form) < MAX_CHARS_PER_TOKEN * len(tokens.encode_ordinary(form)) for form in forms)
+
+
+def free_pieces(start: int, end: int, taken: list[Span]) -> list[tuple[int, int]]:
+    """The parts of an interval that no span covers, if long enough for a key."""
+    pieces = []
+    for _, s, e in sorted((t for t in taken if t[1] < end and start < t[2]), key=lambda t: t[1]):
+        pieces.append((start, s))
+        start = max(start, e)
+    return [(s, e) for s, e in [*pieces, (start, end)] if e - s >= MIN_LENGTH]
 
 
 def random_strings(text: str, base: list[Span], tokens) -> list[Span]:
-    """Random strings outside the spans of known formats."""
-    return [
-        ("random", m.start(), m.end())
-        for m in CANDIDATE.finditer(text)
-        if not overlaps(m.start(), m.end(), base) and is_random(m[0], tokens)
-    ]
+    """Random strings outside the spans of known formats: whole runs, else neighbouring costly parts of a run."""
+    found = []
+    for run in CANDIDATE.finditer(text):
+        known = [("known", run.start() + m.start(), run.start() + m.end()) for m in KNOWN.finditer(run[0])]
+        for start, end in free_pieces(*run.span(), base + known):
+            if is_costly(text[start:end], tokens):
+                found.append(("random", start, end))
+                continue
+            groups: list[list[int]] = [[start, start]]
+            for part in PART.finditer(text, start, end):
+                if not is_costly(part[0], tokens):
+                    groups.append([part.end(), part.end()])
+                elif groups[-1][0] == groups[-1][1]:
+                    groups[-1] = [part.start(), part.end()]
+                else:
+                    groups[-1][1] = part.end()
+            found += [("random", s, e) for s, e in groups if e - s >= MIN_LENGTH and is_costly(text[s:e], tokens)]
+    return found
 
 
 def secrets(text: Column, tokenizer_dir: str | None = None) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import os
 import re
 from collections import Counter
 
@@ -58,6 +59,21 @@ def test_secret_formats(spark, texts):
     assert found[5].spans == "random:4:25" and found[7].spans == ""
 
 
+def test_random_parts_of_a_run():
+    """Made-up keys after ordinary words, beside a digest, and of letters only."""
+    tokens = secret_scan.encoding(os.environ["TOKENIZER_DIR"])
+    key, digest = "Zq8Rw2Lx9Tn4Vb7Kc1Pd6", hashlib.md5(b"a").hexdigest()
+
+    def found(text: str) -> list[str]:
+        return [text[s:e] for _, s, e in secret_scan.random_strings(text, secret_scan.known_formats(text), tokens)]
+
+    words = "com/reset-password/confirm-your-account/"
+    assert [key in f for f in found(words + key)] == [True] and found(words) == []
+    assert [key in f for f in found(f"/{digest}/{key}")] == [True] and found(f"/{digest.upper()}/") == []
+    assert found("mail qzxkvwjhfpbtgxqd now") == ["qzxkvwjhfpbtgxqd"]
+    assert found("INTERNATIONALIZATION responsibilities 2024-01-02-03-04-05") == []
+
+
 def test_protected_values(texts):
     own = ["a@b.com_x@y.org", "1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111-1111 1111", "+1 (222) 555-0100.", "+12", "a@b@c.de"]
     patterns = {
