@@ -33,13 +33,18 @@ BLOCKS = {
 }
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "header"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Words in class, id or role attributes that mark page furniture.
+#: Names in class, id or role attributes that mark page furniture: they end in such a word ("top-menu"), or
+#: start with one and go on with words for parts of it ("menu-items"), unlike "has-sidebar" or "search-methods".
 FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisements?|advertising|sponsor(ed)?|promo(tion)?s?|banners?|sidebars?|side-bar"
+    r"(?!(?:has|with|without|no|is|not)[-_])(?:[^\s_-]*[-_])*?(?:ads?|adverts?|advertisements?|advertising|sponsor(ed)?|promo(tion)?s?|banners?|sidebars?|side-bar"
     r"|widgets?|menus?|nav|navbar|navigation|breadcrumbs?|headers?|footers?|comments?|disqus|respond|replies|notices?"
     r"|cookies?|consent|popups?|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended"
-    r"|pagination|pager|complementary|contentinfo|search|toolbar|alert)(?![a-z])"
+    r"|pagination|pager|complementary|contentinfo|search|toolbar|alert)"
+    r"(?:[-_]+(?:\d+|area|bar|block|body|box|buttons?|container|content|fields?|form|inner|items?|links?|list|outer|panel|posts?"
+    r"|section|slot|title|top|bottom|left|right|main|primary|secondary|unit|wrap|wrapper))*"
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.IGNORECASE)
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
@@ -72,19 +77,28 @@ class _Lines:
         self.parts, self.linked = [], 0
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _is_named_furniture(attributes: str) -> bool:
+    names = (name for m in NAMING.finditer(attributes) for name in CAMEL.sub(r"\1-\2", m[1].strip("\"'")).lower().split())
+    return any(FURNITURE_NAMES.fullmatch(name) for name in names)
+
+
+def _furniture(name: str, attributes: str, in_article: bool) -> int:
+    """2 for an element that is furniture by its tag, 1 for one by its names, else 0."""
     if name in FURNITURE and not (name == "header" and in_article):
-        return True
-    if name in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(FURNITURE_NAMES.search(CAMEL.sub(r"\1-\2", m[1]).lower()) for m in NAMING.finditer(attributes))
+        return 2
+    if name in ("html", "body", "article", "main") or name in HEADINGS or not attributes:
+        return 0
+    return int(_is_named_furniture(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page's lines in order as (text, weight, inside an article element), without furniture."""
+def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
+    """The page's lines in order as (text, weight, inside an article element), without furniture.
+
+    With ``wrapped``, an article element counts also inside an element that only its names mark as furniture.
+    """
     out, at, size = _Lines(), 0, len(page)
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, in furniture, in article
-    dropped = article = False
+    stack: list[tuple[str, int, bool]] = []  # open elements: name, in furniture, in article
+    dropped, article = 0, False
     links, tag, last_close = 0, TAG, page.rfind(">")
     while at < size:
         start = page.find("<", at)
@@ -131,11 +145,13 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if name in VOID or attributes.endswith("/"):
             continue
         if not closing:
-            if name in BLOCKS or name in FURNITURE or _is_furniture(name, attributes, article):
+            if name in BLOCKS or name in FURNITURE or _furniture(name, attributes, article):
                 if name in ("p", "li") and stack and stack[-1][0] == name:
                     _, dropped, article = stack.pop()
                 stack.append((name, dropped, article))
-                dropped = dropped or _is_furniture(name, attributes, article)
+                dropped = max(dropped, _furniture(name, attributes, article))
+                if wrapped and dropped == 1 and name in ("article", "main") and not _is_named_furniture(attributes):
+                    dropped = 0
                 article = article or (name in ("article", "main") and not dropped)
         elif any(name == opened[0] for opened in stack[-64:]):
             while stack:
@@ -170,6 +186,9 @@ def between_surge_and_dive(weights: list[int]) -> list[bool]:
 def extract(page: str | None) -> tuple[str, int]:
     """The page's main text, one block per line, and its length."""
     lines = page_lines(page or "")
+    if page and not any(in_article for _, _, in_article in lines) and ARTICLE.search(page):
+        inner = page_lines(page, wrapped=True)
+        lines = inner if any(in_article for _, _, in_article in inner) else lines
     if any(in_article for _, _, in_article in lines):
         lines = [(text, len(text), True) for text, _, in_article in lines if in_article]
     keep = between_surge_and_dive([weight for _, weight, _ in lines])

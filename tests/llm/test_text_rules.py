@@ -150,3 +150,10 @@ def test_page_without_article_element():
     <form>Mail</form><footer>Imprint</footer>"""
     assert main_text.extract(page)[0] == "A & B\nFirst bold words here.\nSecond paragraph."
     assert main_text.extract(None) == main_text.extract("<nav>x</nav>") == ("", 0)
+
+
+def test_names_that_only_mention_furniture():
+    page = """<div class="site has-sidebar"><h2 id="related-work">Related work</h2><section id="search-methods"><p>Methods.</p>
+    </section><div class="menu-items">Home</div><div id=sidebar>Links</div></div>"""
+    assert main_text.extract(page)[0] == "Related work\nMethods."
+    assert main_text.extract('<div class="sidebar"><p>Links</p><article><p>Text.</p></article></div>')[0] == "Text."
