@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ BLOCKS = {
     "thead", "tr", "ul",
 }
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "header"}
+#: Open elements that a new element of this name ends, as their end tags may be left out.
+ENDS = {
+    "p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "td": {"td", "th", "p"},
+    "th": {"td", "th", "p"}, "tr": {"td", "th", "tr", "p"},
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Names in class, id or role attributes that mark page furniture: they end in such a word ("top-menu"), or
 #: start with one and go on with words for parts of it ("menu-items"), unlike "has-sidebar" or "search-methods".
@@ -98,6 +104,7 @@ def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
     """
     out, at, size = _Lines(), 0, len(page)
     stack: list[tuple[str, int, bool]] = []  # open elements: name, in furniture, in article
+    depth: Counter[str] = Counter()  # open elements by name
     dropped, article = 0, False
     links, tag, last_close = 0, TAG, page.rfind(">")
     while at < size:
@@ -146,16 +153,19 @@ def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
             continue
         if not closing:
             if name in BLOCKS or name in FURNITURE or _furniture(name, attributes, article):
-                if name in ("p", "li") and stack and stack[-1][0] == name:
-                    _, dropped, article = stack.pop()
+                while stack and stack[-1][0] in ENDS.get(name, ()):
+                    opened, dropped, article = stack.pop()
+                    depth[opened] -= 1
                 stack.append((name, dropped, article))
+                depth[name] += 1
                 dropped = max(dropped, _furniture(name, attributes, article))
                 if wrapped and dropped == 1 and name in ("article", "main") and not _is_named_furniture(attributes):
                     dropped = 0
                 article = article or (name in ("article", "main") and not dropped)
-        elif any(name == opened[0] for opened in stack[-64:]):
+        elif depth[name]:
             while stack:
                 opened, dropped, article = stack.pop()
+                depth[opened] -= 1
                 if opened == name:
                     break
     out.close(article)

@@ -157,3 +157,8 @@ def test_names_that_only_mention_furniture():
     </section><div class="menu-items">Home</div><div id=sidebar>Links</div></div>"""
     assert main_text.extract(page)[0] == "Related work\nMethods."
     assert main_text.extract('<div class="sidebar"><p>Links</p><article><p>Text.</p></article></div>')[0] == "Text."
+
+
+def test_many_cells_without_end_tags():
+    for cells in ("<table>" + "<tr><td>x" * 100 + "</table>", "<dl>" + "<dt>x<dd>y" * 100 + "</dl>", "<div>" * 100):
+        assert main_text.extract(f"<nav>{cells}</nav><article><p>Text.</p></article>")[0] == "Text."
