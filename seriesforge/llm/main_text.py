@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from seriesforge.llm.text import per_text
 
 #: Lines summed per window.
 WINDOW = 3
-#: A window starts a surge at this share of the page's fullest window.
+#: A window starts a surge at this share of the page's median line with text.
 SURGE_SHARE = 0.2
 #: Lines whose link text exceeds this share count as navigation outside an article element.
 MAX_LINK_SHARE = 0.5
@@ -72,13 +73,13 @@ class _Lines:
         if in_link:
             self.linked += len(raw)
 
-    def close(self, in_article: bool) -> None:
-        """End the current line; its weight is 0 if links make up most of it outside an article."""
+    def close(self, in_article: bool, heading: bool = False) -> None:
+        """End the current line; its weight is 0 if links make up most of it outside articles and headings."""
         if self.parts:
             raw = "".join(self.parts)
             text = " ".join(html.unescape(raw).split())
             if text:
-                menu = not in_article and self.linked > MAX_LINK_SHARE * len(raw)
+                menu = not (in_article or heading) and self.linked > MAX_LINK_SHARE * len(raw)
                 self.lines.append((text, 0 if menu else len(text), in_article))
         self.parts, self.linked = [], 0
 
@@ -148,7 +149,7 @@ def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
             at = end.end() if end else at
             continue
         if name in BLOCKS:
-            out.close(article)
+            out.close(article, closing and name in HEADINGS)
         if name in VOID or attributes.endswith("/"):
             continue
         if not closing:
@@ -176,12 +177,13 @@ def between_surge_and_dive(weights: list[int]) -> list[bool]:
     """Which lines lie between a surge and its dive.
 
     A surge begins at the first line with text after a dive and counts when a
-    window before the next dive reaches ``SURGE_SHARE`` of the page's fullest
-    window.  A dive is a window without text.
+    window before the next dive reaches ``SURGE_SHARE`` of the median line with
+    text.  A dive is a window without text.  Lines between two kept parts, such
+    as a list of sources, belong to the text.
     """
     n = len(weights)
     sums = [sum(weights[i : i + WINDOW]) for i in range(n)]
-    least = SURGE_SHARE * max(sums, default=0)
+    least = SURGE_SHARE * median(filter(None, weights)) if any(weights) else 0
     keep, start = [False] * n, 0
     while start < n:
         if not weights[start]:
@@ -190,6 +192,9 @@ def between_surge_and_dive(weights: list[int]) -> list[bool]:
         dive = next((i for i in range(start, n) if not sums[i]), n)
         keep[start:dive] = [max(sums[start:dive]) >= least] * (dive - start)
         start = dive
+    if True in keep:
+        first, end = keep.index(True), n - keep[::-1].index(True)
+        keep[first:end] = [True] * (end - first)
     return keep
 
 

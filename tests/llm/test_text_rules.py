@@ -162,3 +162,10 @@ def test_names_that_only_mention_furniture():
 def test_many_cells_without_end_tags():
     for cells in ("<table>" + "<tr><td>x" * 100 + "</table>", "<dl>" + "<dt>x<dd>y" * 100 + "</dl>", "<div>" * 100):
         assert main_text.extract(f"<nav>{cells}</nav><article><p>Text.</p></article>")[0] == "Text."
+
+
+def test_sections_around_a_long_paragraph_and_links():
+    sources = "".join(f"<p><a href=/{i}>Source {i}</a></p>" for i in range(4))
+    page = f"<h1><a href=/>Title</a></h1><p>{prose(1, 2000)}</p>{sources}<h2>Later</h2><p>{prose(2, 30)}</p><p>{prose(3, 30)}</p>"
+    want = ["Title", prose(1, 2000), *(f"Source {i}" for i in range(4)), "Later", prose(2, 30), prose(3, 30)]
+    assert main_text.extract(page)[0].split("\n") == want
