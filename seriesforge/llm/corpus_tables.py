@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesforge.llm import (
     decontamination, license_scan, main_text, near_duplicates, packing, personal_data, repetition, secret_scan,
-    sharding, url_filter,
+    sharding, token_alignment, url_filter,
 )
 from seriesforge.sources.storage import read_table
 
@@ -60,3 +60,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License mentions in every document."""
     return license_scan.license_report(read_table(spark, tables_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual its linked tokens are."""
+    return token_alignment.alignment_report(spark, read_table(spark, tables_dir, "documents"))
