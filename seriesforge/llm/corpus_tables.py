@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesforge.llm import (
-    decontamination, license_scan, main_text, near_duplicates, packing, personal_data, repetition, secret_scan,
-    sharding, token_alignment, url_filter,
+    collocations, decontamination, license_scan, main_text, near_duplicates, packing, personal_data, repetition,
+    secret_scan, sharding, token_alignment, url_filter,
 )
 from seriesforge.sources.storage import read_table
 
@@ -65,3 +65,8 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers cut every document, and how usual its linked tokens are."""
     return token_alignment.alignment_report(spark, read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words keep together most."""
+    return collocations.collocations(spark, read_table(spark, tables_dir, "documents"))
