@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesforge.llm import (
-    collocations, decontamination, license_scan, main_text, near_duplicates, packing, personal_data, repetition,
-    secret_scan, sharding, token_alignment, url_filter,
+    collocations, decontamination, license_scan, main_text, near_duplicates, packing, personal_data, quality_votes,
+    repetition, secret_scan, sharding, token_alignment, url_filter,
 )
 from seriesforge.sources.storage import read_table
 
@@ -70,3 +70,9 @@ def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of every language whose words keep together most."""
     return collocations.collocations(spark, read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return quality_votes.quality_scores(docs, labels)
