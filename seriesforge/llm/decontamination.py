@@ -22,7 +22,7 @@ MIN_MATCH = 10
 #: Benchmark text that is sent to the tasks at once, in bytes.
 BLOCK_BYTES = 4 << 20
 #: Words of documents under one suffix array.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 200_000
 
 MATCH = "struct<item_id:string,item_word:int,word:int,words:int>"
 
