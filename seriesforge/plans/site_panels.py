@@ -99,8 +99,8 @@ def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-round candidates and base series scored by one joint ridge fit per site."""
     out = run_dir(spark, "score_features")
     base, targets = stored_panel(spark, tables_dir, out)
-    G.expand(base.select(*G.SERIES)).write.parquet(f"{out}/candidates")
-    scores = G.score(base.select(*G.SERIES), spark.read.parquet(f"{out}/candidates"), targets)
+    names = G.base_names(base)
+    scores = G.round_scores(G.fit_round(G.panel_rows(base, targets), names, None), names)
     return scores.select("site_id", "feature", "is_candidate", "score", "scaled_score")
 
 
