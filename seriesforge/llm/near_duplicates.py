@@ -3,13 +3,15 @@
 Every sketch samples the word 5-grams with the smallest hashes and keeps them
 in text order.  5-grams are labelled with their occurrence number, so that a
 repeated one counts as often as it stands.  Equal sketches point to texts with
-a small edit distance; a banded alignment of the labelled 5-grams then decides.
+a small edit distance; a banded alignment of the words in equal 5-grams then
+decides.
 
 Documents that share a sketch are first compared with representatives of the
 sketch, which joins most classes with few comparisons.  Where a sketch still
 holds several classes, texts that share a rare 5-gram are compared across
-classes.  Similar texts always share one of their rarest fifth, so a passage
-that many different texts have in common hides no pair.
+classes.  Texts with four fifths of their 5-grams in common always share one of
+their rarest fifth, so a passage that many different texts have in common hides
+no such pair.  Texts with more changed words are found by their sketches.
 """
 
 from __future__ import annotations
@@ -94,28 +96,54 @@ def bucket_keys(text: str | None) -> tuple[int, list[int]]:
     return len(ngrams), np.append(single, scattered(single * _ODD + np.roll(single, 1))).view(np.int64).tolist()
 
 
-def aligned(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence of two labelled n-gram sequences within the similarity band."""
-    _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (len(a) + len(b)) * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
-    near = np.abs(at - to) <= band
-    to = to[near][np.argsort(at[near])]
-    if (to[1:] > to[:-1]).all():
-        return len(to)
+def increasing(places: list[int]) -> list[int]:
+    """Indices of a longest strictly increasing subsequence."""
     tails: list[int] = []
-    for place in to.tolist():
+    ends: list[int] = []
+    before = []
+    for i, place in enumerate(places):
         k = bisect_left(tails, place)
         tails[k : k + 1] = [place]
-    return len(tails)
+        ends[k : k + 1] = [i]
+        before.append(ends[k - 1] if k else -1)
+    found = []
+    at = ends[-1] if ends else -1
+    while at >= 0:
+        found.append(at)
+        at = before[at]
+    return found[::-1]
+
+
+def aligned_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Words of both texts that stand in the same order in equal 5-grams, aligned within the similarity band."""
+    _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    band = (len(a) + len(b) + 2 * (NGRAM - 1)) * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
+    near = np.abs(at - to) <= band
+    at, to = at[near], to[near]
+    order = np.argsort(at)
+    at, to = at[order], to[order]
+    if not (to[1:] > to[:-1]).all():
+        kept = increasing(to.tolist())
+        at, to = at[kept], to[kept]
+    if not len(at):
+        return 0
+    steps = np.minimum(np.diff(at), np.diff(to))
+    return int(np.minimum(steps, NGRAM).sum()) + NGRAM
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether aligned n-grams make up ``MIN_SIMILARITY`` of all n-grams of both texts."""
-    total = len(a) + len(b)
-    if min(len(a), len(b)) < MIN_SIMILARITY * max(len(a), len(b)):
+    """Whether aligned words make up ``MIN_SIMILARITY`` of all words of both texts.
+
+    A replaced word costs one word, though it breaks five 5-grams.  Texts of
+    fewer than five words are one n-gram, which must be equal.
+    """
+    if not len(a) or not len(b):
+        return False
+    words = len(a) + NGRAM - 1, len(b) + NGRAM - 1
+    if min(words) < MIN_SIMILARITY * max(words):
         return False
-    common = aligned(a, b)
-    return total > 0 and common >= MIN_SIMILARITY * (total - common) - 1e-9
+    common = aligned_words(a, b)
+    return common >= MIN_SIMILARITY * (sum(words) - common) - 1e-9
 
 
 def content_of(text: Column) -> Column:
@@ -143,7 +171,8 @@ def representative_pairs(members: DataFrame, leaders: DataFrame | None, turn: in
     second = F.min(F.struct("first_id", text)) if leaders is None else F.max(hashed)
     chosen = members.groupBy("key").agg(F.array(F.min(hashed)["text"], second["text"]).alias("others"))
     pairs = members.join(chosen, "key").select("content", "size", F.explode("others").alias("_other"))
-    near = F.least("size", "_other.size") >= F.lit(MIN_SIMILARITY) * F.greatest("size", "_other.size")
+    words, other_words = F.col("size") + NGRAM - 1, F.col("_other.size") + NGRAM - 1
+    near = F.least(words, other_words) >= F.lit(MIN_SIMILARITY) * F.greatest(words, other_words)
     pairs = pairs.where(near).select("content", F.col("_other.content").alias("other")).where("content != other")
     pairs = pairs.select(F.greatest("content", "other").alias("content"), F.least("content", "other").alias("other")).distinct()
     if leaders is None:
@@ -168,9 +197,9 @@ def ngram_uses(texts: DataFrame) -> np.ndarray:
 
 
 def rarest(ngrams: np.ndarray, uses: np.ndarray) -> np.ndarray:
-    """The n-grams of which a similar text must have one, rarest first.
+    """The n-grams of which a text with enough equal n-grams must have one, rarest first.
 
-    A similar text has at least ``MIN_SIMILARITY`` of the n-grams, so it cannot
+    Such a text has at least ``MIN_SIMILARITY`` of the n-grams, so it cannot
     miss more than the others.  All texts rank n-grams alike.
     """
     order = np.lexsort((ngrams, uses[ngrams % np.uint64(COUNTERS)]))

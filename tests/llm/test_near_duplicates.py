@@ -82,6 +82,34 @@ def test_sample_of_documents_equals_all_pairs(spark, sf0001):
     assert found == classes_by_all_pairs(texts)
 
 
+def word_similarity(a: list[str], b: list[str]) -> float:
+    """Longest common subsequence of words, as a share of all words of both texts."""
+    row = [0] * (len(b) + 1)
+    for word in a:
+        left = row[:]
+        for j, other in enumerate(b, 1):
+            row[j] = left[j - 1] + 1 if word == other else max(left[j], row[j - 1])
+    return row[-1] / (len(a) + len(b) - row[-1])
+
+
+def test_recall_of_copies_with_changed_words(spark):
+    """Copies with up to one word in sixteen replaced, dropped or added, and unlike texts."""
+    rng = random.Random(6)
+    texts = {}
+    for i in range(120):
+        source = prose(3000 + i, rng.randint(40, 300))
+        words = source.split()
+        for _ in range(rng.randint(1, max(1, len(words) // 16))):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = [f"new{rng.randrange(10**6)}"] * rng.randint(0, 1)
+        texts |= {2 * i: source, 2 * i + 1: " ".join(words)}
+    found = {r.doc_id: r.class_id for r in N.duplicate_report(spark, table(spark, [*texts.items()])).collect()}
+    pairs = [i for i in range(0, 240, 2) if word_similarity(texts[i].split(), texts[i + 1].split()) >= N.MIN_SIMILARITY]
+    caught = sum(found[i + 1] == i for i in pairs)
+    assert len(pairs) > 100 and caught >= 0.95 * len(pairs)
+    assert all(class_id in (i, i - i % 2) for i, class_id in found.items())
+
+
 def test_alignment_respects_order():
     halves = prose(1, 60), prose(2, 60)
     a, b = N.labelled_ngrams(" ".join(halves)), N.labelled_ngrams(" ".join(reversed(halves)))
