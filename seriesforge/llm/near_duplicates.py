@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from math import ceil
 
@@ -40,6 +41,9 @@ SAMPLED = 2
 TURNS = 2
 #: Counters that tell rare 5-grams from common ones; several 5-grams share one.
 COUNTERS = 1 << 18
+#: Texts, or pairs of texts, that a task holds in Python at once.
+TEXTS_AT_ONCE = 500
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Hash values computed at once for a long text.
 HASHES_AT_ONCE = 2_000_000
 
@@ -270,6 +274,17 @@ def joined_classes(leaders: DataFrame, merged: DataFrame) -> DataFrame:
     return moved.union(merged.join(leaders, "node", "left_anti").select("node", "component"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python ``TEXTS_AT_ONCE`` at a time within this block, to bound a task's memory."""
+    before = spark.conf.get(BATCH_CONF)
+    spark.conf.set(BATCH_CONF, str(min(int(before), TEXTS_AT_ONCE) if int(before) > 0 else TEXTS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_CONF, before)
+
+
 def similar_contents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``content`` and ``leader`` of every text that is linked to a different text.
 
@@ -310,7 +325,8 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts.  Empty texts equal each other; a null text is in no class and has a
     null ``content`` and ``leader``.
     """
-    leaders = similar_contents(spark, docs)
+    with small_batches(spark):  # all comparisons of texts are written in here
+        leaders = similar_contents(spark, docs)
     own = docs.select("doc_id", content_of(F.col("text")).alias("content"))
     return own.join(leaders, "content", "left").select("doc_id", "content", F.coalesce("leader", "content").alias("leader"))
 
