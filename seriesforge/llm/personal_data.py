@@ -66,7 +66,8 @@ def _is_card(found: str) -> bool:
 
 
 def _is_ip(found: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+    parts = [part.lstrip("0") for part in found.split(".")]  # a part may have any number of leading zeros
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def protected_values(text: str) -> list[Span]:

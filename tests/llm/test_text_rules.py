@@ -169,3 +169,8 @@ def test_sections_around_a_long_paragraph_and_links():
     page = f"<h1><a href=/>Title</a></h1><p>{prose(1, 2000)}</p>{sources}<h2>Later</h2><p>{prose(2, 30)}</p><p>{prose(3, 30)}</p>"
     want = ["Title", prose(1, 2000), *(f"Source {i}" for i in range(4)), "Later", prose(2, 30), prose(3, 30)]
     assert main_text.extract(page)[0].split("\n") == want
+
+
+def test_address_parts_with_many_leading_zeros():
+    text = f"10.0.000.{'0' * 5000}1 and 10.0.0.{'0' * 5000}256"  # made up for the test
+    assert personal_data.protected_values(text) == [("ip", 0, 5010)]
