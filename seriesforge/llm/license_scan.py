@@ -100,6 +100,8 @@ NAMES = [
     ("creative commons", "cc-by-nd", r"creative commons attribution no ?deriv(?:atives|s)(?: [1-4] [05])?"),
 ]
 
+#: Strength from which a mention grants a license.
+GRANT = 0.9
 #: Strength of a bare reference such as "see the ...".
 REFERENCE = 0.5
 
@@ -116,7 +118,10 @@ TEMPLATES = [
 #: Strength of a license's full name by itself.
 TITLE = 0.6
 
-#: Keyword, label and opening words of license bodies.
+#: Label of texts that reserve all rights; a license granted beside it takes its place.
+RESERVED = "proprietary"
+
+#: Keyword, label and telling words of license bodies.
 BODIES = [
     ("permission is hereby granted", "mit", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("permission to use", "isc", r"permission to use copy modify and or distribute this software for any purpose"),
@@ -125,7 +130,25 @@ BODIES = [
     ("unencumbered", "unlicense", r"this is free and unencumbered software released into the public domain"),
     ("this software is provided as is", "zlib", r"this software is provided as is without any express or implied warranty in no event"),
     ("public domain", "public-domain", r"(?:released|dedicated|placed) (?:in|in to|into|to) the public domain"),
-    ("all rights reserved", "proprietary", r"copyright .{1,120}? all rights reserved"),
+    ("all rights reserved", RESERVED, r"copyright .{1,120}? all rights reserved"),
+    ("deal in the software", "mit", r"deal in the software without restriction including without limitation the rights to use"),
+    ("must retain the above copyright notice", "bsd", r"redistributions of source code must retain the above copyright notice"),
+    ("all advertising materials", "bsd-4-clause", r"all advertising materials mentioning features or use of this software must display"),
+    ("must not be misrepresented", "zlib", r"the origin of this software must not be misrepresented"),
+    ("contributor hereby grants", "apache-2.0", r"subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide"),
+    ("except in compliance with the license", "apache-2.0", r"you may not use this file except in compliance with the license"),
+    ("free software foundation", "gpl", r"terms of the gnu general public license as published by the free software foundation"),
+    ("free software foundation", "lgpl", r"terms of the gnu (?:lesser|library) general public license as published by the free software foundation"),
+    ("free software foundation", "agpl", r"terms of the gnu affero general public license as published by the free software foundation"),
+    ("take away your freedom", "gpl", r"licenses for most software are designed to take away your freedom to share and change it"),
+    ("copyleft license for software", "gpl-3.0", r"gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("remote network interaction", "agpl-3.0", r"remote network interaction use with the gnu general public license"),
+    ("source code form is subject", "mpl-2.0", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("accompanying materials", "epl", r"accompanying materials are made available under the terms of the eclipse public license"),
+    ("person or organization", "bsl-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("font software", "ofl-1.1", r"any person obtaining a copy of the font software to use study copy merge embed modify"),
+    ("waives", "cc0-1.0", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("do what the fuck you want to", "wtfpl", r"you just do what the fuck you want to"),
 ]
 
 #: Keywords that are also everyday words ("See mit" is German for "lake with"): a bare reference to them
@@ -186,6 +209,8 @@ def detect(words: list[bytes]) -> list[Detection]:
         for rule in rules() if rule.keyword in present and not (rule.strength == REFERENCE and rule.keyword in unclear)
         for m in rule.pattern.finditer(text)
     ]
+    if any(rule.strength >= GRANT and rule.label != RESERVED for *_, rule in hits):
+        hits = [hit for hit in hits if hit[3].label != RESERVED]
     if not hits:
         return []
     starts = [0, *accumulate(len(word) + 1 for word in text.split(" "))]

@@ -106,7 +106,7 @@ def pieces_of(text: str | None, capacity: int, tokens) -> Iterator[tuple[int, in
     Only a document longer than ``capacity`` is cut; its first piece takes the
     remainder, so all later pieces are full.
     """
-    ids = np.append(tokens.encode_to_numpy(text or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+    ids = np.append(tokens.encode_to_numpy(text or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
     start, end = 0, len(ids) % capacity or min(capacity, len(ids))
     piece = 0
     while start < len(ids):

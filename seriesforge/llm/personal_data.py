@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import xxhash
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from seriesforge.llm.text import Span, in_blocks, overlaps, per_text, plain_words
+from seriesforge.llm.text import Covered, Span, in_blocks, per_text, plain_words
 from seriesforge.sources.storage import run_dir
 
 #: Each pattern consumes whole runs of its characters, also where no match follows, so that scans stay linear.
@@ -38,8 +38,8 @@ CONTEXT = 80
 MIN_CONTEXTS = 3
 #: Words that stand for a context; two contexts with half of them in common are copies.
 CONTEXT_WORDS = 8
-#: Contexts kept per value and term at most, so that the state of a common word stays small.
-CONTEXT_SLOTS = 1 << 14
+#: Parts into which the contexts of one value and term are dealt; each keeps at most ``MIN_CONTEXTS`` different ones.
+CONTEXT_PARTS = 64
 #: Disclosure from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.95, 0.99
 #: Disclosing terms sent to the tasks at once, in bytes.
@@ -91,6 +91,7 @@ def context_terms(text: str) -> Iterator[tuple[str, str, int, list[int]]]:
     near copies of one passage have most of them in common.
     """
     spans = protected_values(text)
+    known = Covered(spans)
     places: dict[str, dict[int, str]] = {}
     contexts: dict[str, list[int]] = {}
     for kind, start, end in spans:
@@ -98,7 +99,7 @@ def context_terms(text: str) -> Iterator[tuple[str, str, int, list[int]]]:
         low, high = max(0, start - CONTEXT), end + CONTEXT
         words = [
             (low + m.start(), _folded(m[0])) for m in TERM.finditer(text[low : high])
-            if not overlaps(low + m.start(), low + m.end(), spans)
+            if not known.touches(low + m.start(), low + m.end())
         ][low > 0 : None if high >= len(text) else -1]  # words cut by the edge are left out
         places.setdefault(value, {}).update(words)
         contexts.setdefault(value, []).extend(xxhash.xxh64_intdigest(word) >> 1 for _, word in words)
@@ -109,31 +110,55 @@ def context_terms(text: str) -> Iterator[tuple[str, str, int, list[int]]]:
             yield value, term, count, [h for h in low[: CONTEXT_WORDS + 1] if h != own][:CONTEXT_WORDS]
 
 
-def different_contexts(contexts: Column) -> Column:
-    """How many of the contexts are no copies of each other, counted up to ``MIN_CONTEXTS``."""
-    def copies(a: Column, b: Column) -> Column:
-        return 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(a), F.size(b))
+def add_different(found: list[set[int]], context: Iterable[int]) -> bool:
+    """Add a context unless there are ``MIN_CONTEXTS`` already or it is a copy of one of them."""
+    new = set(context)
+    if len(found) >= MIN_CONTEXTS or any(2 * len(new & old) >= min(len(new), len(old)) for old in found):
+        return False
+    found.append(new)
+    return True
 
-    def add(found: Column, context: Column) -> Column:
-        known = (F.size(found) >= MIN_CONTEXTS) | F.exists(found, lambda other: copies(other, context))
-        return F.when(known, found).otherwise(F.concat(found, F.array(context)))
 
-    return F.size(F.aggregate(F.array_sort(contexts), F.array().cast("array<array<bigint>>"), add))
+def different_contexts(rows: DataFrame, *parts: str) -> DataFrame:
+    """``value``, ``term`` and ``context`` of up to ``MIN_CONTEXTS`` contexts that are no copies of each other.
+
+    Contexts of one value and term are compared where all ``parts`` agree.
+    They pass in order, so a task holds no more than the few that it keeps.
+    """
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, found = None, []
+        for batch in batches:
+            new = []
+            for *own, context in batch.itertuples(index=False, name=None):
+                if own != key:
+                    key, found = own, []
+                new.append(add_different(found, context))
+            yield batch.loc[new, ["value", "term", "context"]]
+
+    keys = ["value", "term", *parts]
+    dealt = rows.select(*keys, "context").repartition(*keys).sortWithinPartitions(*keys, "context")
+    return dealt.mapInPandas(keep, "value string, term string, context array<long>")
 
 
-def beside_values(docs: DataFrame) -> DataFrame:
-    """Terms beside protected values in all documents: occurrences and different contexts."""
+def beside_values(docs: DataFrame, folder: str) -> DataFrame:
+    """Terms with ``MIN_CONTEXTS`` different contexts beside a protected value, and their occurrences there.
+
+    Every context is either kept or a copy of one that is kept.
+    """
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [row for text in batch["text"] if text for row in context_terms(text)]
             yield pd.DataFrame(rows, columns=["value", "term", "near", "context"])
 
     found = docs.select("text").mapInPandas(pairs, "value string, term string, near long, context array<long>")
-    return (
-        found.groupBy("value", "term", F.pmod(F.xxhash64("context"), F.lit(CONTEXT_SLOTS)).alias("slot"))
-        .agg(F.sum("near").alias("near"), F.min("context").alias("context"))
-        .groupBy("value", "term").agg(F.sum("near").alias("near"), different_contexts(F.collect_list("context")).alias("contexts"))
-    )
+    found = found.groupBy("value", "term", "context").agg(F.sum("near").alias("near"))
+    found.write.parquet(f"{folder}/contexts")
+    found = docs.sparkSession.read.parquet(f"{folder}/contexts")
+    part = F.pmod(F.xxhash64("context"), F.lit(CONTEXT_PARTS))
+    different = different_contexts(different_contexts(found.withColumn("part", part), "part"))
+    known = different.groupBy("value", "term").agg(F.count("*").alias("contexts")).where(f"contexts >= {MIN_CONTEXTS}")
+    near = found.groupBy("value", "term").agg(F.sum("near").alias("near"))
+    return near.join(known, ["value", "term"])
 
 
 def term_totals(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -173,7 +198,7 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
     information content of the value: 1 for a term that only occurs beside it.
     """
     folder = run_dir(spark, "personal-data")
-    beside_values(docs).where(f"contexts >= {MIN_CONTEXTS}").write.parquet(f"{folder}/beside")
+    beside_values(docs, folder).write.parquet(f"{folder}/beside")
     beside = spark.read.parquet(f"{folder}/beside")
     term_totals(docs, beside).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
@@ -206,9 +231,9 @@ def _term_spans(kinds: dict[str, str], text: Column) -> Column:
     def spans(text: str | None) -> tuple[list[Span]]:
         if not text or kinds.keys().isdisjoint(w.decode("utf-8", "replace") for w in set(plain_words(text))):
             return ([],)
-        base = protected_values(text)
+        base = Covered(protected_values(text))
         words = ((kinds.get(_folded(m[0])), m.start(), m.end()) for m in TERM.finditer(text))
-        return ([word for word in words if word[0] and not overlaps(word[1], word[2], base)],)
+        return ([word for word in words if word[0] and not base.touches(word[1], word[2])],)
 
     return per_text(text, f"found array<{SPAN}>", spans)["found"]
 

@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesforge.llm.text import Span, per_text, sha256_hex, span_list
+from seriesforge.llm.text import Covered, Span, per_text, sha256_hex, span_list
 from seriesforge.llm.vocabulary import encoding
 
 ASSIGN = re.compile(
@@ -59,21 +59,14 @@ def is_costly(part: str, tokens) -> bool:
     return all(len(form) < MAX_CHARS_PER_TOKEN * len(tokens.encode_ordinary(form)) for form in forms)
 
 
-def free_pieces(start: int, end: int, taken: list[Span]) -> list[tuple[int, int]]:
-    """The parts of an interval that no span covers, if long enough for a key."""
-    pieces = []
-    for _, s, e in sorted((t for t in taken if t[1] < end and start < t[2]), key=lambda t: t[1]):
-        pieces.append((start, s))
-        start = max(start, e)
-    return [(s, e) for s, e in [*pieces, (start, end)] if e - s >= MIN_LENGTH]
-
-
 def random_strings(text: str, base: list[Span], tokens) -> list[Span]:
     """Random strings outside the spans of known formats: whole runs, else neighbouring costly parts of a run."""
-    found = []
+    found, formats = [], Covered(base)
     for run in CANDIDATE.finditer(text):
-        known = [("known", run.start() + m.start(), run.start() + m.end()) for m in KNOWN.finditer(run[0])]
-        for start, end in free_pieces(*run.span(), base + known):
+        digests = Covered(("digest", run.start() + m.start(), run.start() + m.end()) for m in KNOWN.finditer(run[0]))
+        for start, end in (part for free in digests.free(*run.span()) for part in formats.free(*free)):
+            if end - start < MIN_LENGTH:
+                continue
             if is_costly(text[start:end], tokens):
                 found.append(("random", start, end))
                 continue

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,8 +41,34 @@ def sha256_hex(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
 
 
-def overlaps(start: int, end: int, spans: Sequence[Span]) -> bool:
-    return any(start < e and s < end for _, s, e in spans)
+class Covered:
+    """The characters that any of some spans covers, as intervals that are found by bisection."""
+
+    def __init__(self, spans: Iterable[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((start, end) for _, start, end in spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> Iterator[tuple[int, int]]:
+        """The parts of an interval that no span covers, in order."""
+        at = bisect_right(self.ends, start)
+        while at < len(self.starts) and self.starts[at] < end:
+            if start < self.starts[at]:
+                yield start, self.starts[at]
+            start = self.ends[at]
+            at += 1
+        if start < end:
+            yield start, end
+
+    def touches(self, start: int, end: int) -> bool:
+        """Whether a span covers any character of an interval."""
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
 
 
 def per_text(text: Column, fields: str, result: Callable[[str | None], tuple]) -> Column:

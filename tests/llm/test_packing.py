@@ -54,17 +54,16 @@ def test_runs_equal_sequential_best_fit(seed):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.characters(exclude_categories=["Cs"]), max_size=80))
+@given(st.lists(st.just("<|endoftext|>") | st.text(alphabet=st.characters(exclude_categories=["Cs"]), max_size=40)).map("".join))
 def test_ids_equal_the_reference_tokenizer(text):
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    assert encoding(folder).encode_ordinary(text) == reference.encode(text, add_special_tokens=False).ids
+    assert encoding(folder).encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_every_token_stands_once(spark):
     tokens = encoding(os.environ["TOKENIZER_DIR"])
-    texts = [(1, prose(1, 3000)), (2, ""), (3, None), (None, prose(2, 40)), (5, "one two"), (5, "one two")]
+    texts = [(1, prose(1, 3000)), (2, ""), (3, None), (None, prose(2, 40)), (5, "one two"), (5, "one two"), (6, "a<|endoftext|> b")]
     texts += [(100 + i, prose(i, 5 + i * 7)) for i in range(60)] + [(9, "copy of a text")] * 40
     found = P.pack_documents(spark, table(spark, texts)).collect()
     sequences = defaultdict(list)
@@ -78,7 +77,7 @@ def test_every_token_stands_once(spark):
         assert at <= P.CAPACITY
     want = []
     for doc, text in texts:
-        ids = [*tokens.encode_ordinary(text or ""), 2]
+        ids = [*tokens.encode(text or "", allowed_special="all"), 2]
         cut = [0, *range(len(ids) % 1024 or 1024, len(ids), 1024), len(ids)]
         want += [
             (doc, k, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for k, (a, b) in enumerate(zip(cut, cut[1:]))

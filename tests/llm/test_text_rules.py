@@ -3,12 +3,16 @@
 import hashlib
 import html
 import os
+import random
 import re
-from collections import Counter
+import time
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
 from seriesforge.llm import license_scan, main_text, personal_data, repetition, secret_scan
+from seriesforge.llm.text import Covered
 from seriesforge.sources.storage import read_table
 from tests.llm.made_up import prose, table
 
@@ -174,3 +178,67 @@ def test_sections_around_a_long_paragraph_and_links():
 def test_address_parts_with_many_leading_zeros():
     text = f"10.0.000.{'0' * 5000}1 and 10.0.0.{'0' * 5000}256"  # made up for the test
     assert personal_data.protected_values(text) == [("ip", 0, 5010)]
+
+
+def test_long_texts_take_time_in_proportion():
+    """Texts made up of thousands of addresses and keys; comparing all pairs of spans would take minutes."""
+    addresses = " ".join(f"{prose(i, 2)} a{i}@mail.example" for i in range(30_000))
+    keys = " ".join(f"password=Zq8Rw2Lx9Tn4{i:06d} plainwordsandmorewords" for i in range(20_000))
+    start = time.process_time()
+    assert sum(1 for _ in personal_data.context_terms(addresses)) > 30_000
+    known = secret_scan.known_formats(keys)
+    assert len(known) == 20_000
+    assert not secret_scan.random_strings(keys, known, secret_scan.encoding(os.environ["TOKENIZER_DIR"]))
+    assert time.process_time() - start < 60
+
+
+def test_covered_characters():
+    rng = random.Random(5)
+    for _ in range(300):
+        spans = [("x", s, s + rng.randint(1, 6)) for s in rng.choices(range(40), k=rng.randint(0, 6))]
+        taken = {i for _, s, e in spans for i in range(s, e)}
+        start = rng.randrange(40)
+        end = start + rng.randint(1, 12)
+        covered = Covered(spans)
+        assert covered.touches(start, end) == bool(taken & set(range(start, end)))
+        assert [i for s, e in covered.free(start, end) for i in range(s, e)] == [i for i in range(start, end) if i not in taken]
+
+
+def test_terms_beside_values_equal_a_plain_count(spark, tmp_path):
+    """Made-up addresses in three, two and many contexts, some of them copies."""
+    texts = [f"{prose(i, 9)} kept{i % 3} ada{i % 5}@mail.example {prose(500 + i % 7, 9)}" for i in range(60)] * 2
+    found = personal_data.beside_values(table(spark, [*enumerate(texts)]), str(tmp_path)).collect()
+    near, contexts = Counter(), defaultdict(set)
+    for text in texts:
+        for value, term, count, context in personal_data.context_terms(text):
+            near[value, term] += count
+            contexts[value, term].add(tuple(context))
+
+    def different(rows: set) -> bool:
+        """Whether three of the contexts are pairwise no copies."""
+        apart = lambda a, b: 2 * len({*a} & {*b}) < min(len({*a}), len({*b}))
+        return any(apart(a, b) and apart(a, c) and apart(b, c) for a, b, c in combinations(rows, 3))
+
+    want = {(*key, near[key]) for key, rows in contexts.items() if different(rows)}
+    assert {(r.value, r.term, r.near) for r in found} == want and len(want) > 10
+
+
+def test_license_bodies_outweigh_reserved_rights():
+    bsd = """Copyright (c) 2020, A. Writer. All rights reserved. Redistribution and use in source and binary forms, with or
+    without modification, are permitted. Redistributions of source code must retain the above copyright notice."""
+    assert license_scan.scan(bsd)[5] == "bsd"
+    assert license_scan.scan("Copyright 2020 A. Writer. All rights reserved.")[5] == "proprietary"
+    apache = "you may not use this file except in compliance with the License."
+    assert license_scan.scan(apache)[5] == "apache-2.0"
+
+
+def test_license_keywords_stand_in_their_patterns():
+    for keyword, _, pattern in license_scan.BODIES:
+        assert keyword in pattern.replace("(?:", "").replace(")", ""), keyword
+
+
+def test_empty_tables(spark):
+    docs = table(spark, [])
+    reports = [repetition.repetition_report(docs), secret_scan.secret_report(docs), license_scan.license_report(docs)]
+    reports += [personal_data.personal_report(spark, docs), personal_data.sanitise(spark, docs)]
+    assert [report.count() for report in reports] == [0] * 5
