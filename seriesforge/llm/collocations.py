@@ -4,7 +4,9 @@ Tasks count short word windows in a trie over word numbers whose leaves are
 hash containers.  A container that grows too large bursts into one per next
 word, and a full trie hands on its largest subtrees as sorted runs.  Spark
 deals the runs out by ranges of windows, so that windows with a common
-beginning meet in order, and one pass over them counts every beginning.
+beginning meet in order, and one pass over them counts every beginning.  Pairs
+are counted first: a longer window only reaches as far as each of its pairs is
+frequent, since no phrase is more frequent than a pair in it.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ TOP = 2000
 #: Entries of one hash container, and of all containers and word lists of a task.
 CONTAINER_ENTRIES = 20_000
 TASK_ENTRIES = 400_000
-#: Bits of the table that tells frequent words; a rare word on a frequent one's bit costs time, not accuracy.
+#: Bits of the table that tells frequent words or pairs; a rare one on a frequent one's bit costs time, not accuracy.
 WORD_BITS = 1 << 26
 BITS_PER_ROW = 8 * 4096  # of Spark's bitmap functions
 
@@ -74,8 +76,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
 
 
-class WordTable:
-    """A bit for every frequent word of a language, in a table of fixed size."""
+class PhraseTable:
+    """A bit for every frequent word or pair of a language, in a table of fixed size."""
 
     def __init__(self, frequent: DataFrame) -> None:
         slot = F.crc32(F.concat_ws("\n", "lang", "phrase")) % WORD_BITS + 1
@@ -83,15 +85,15 @@ class WordTable:
         bits = rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
         self.rows = {row["row"] - 1: bytes(row["bits"]) for row in bits.collect()}  # WORD_BITS in all
 
-    def __contains__(self, word: bytes) -> bool:
-        row, bit = divmod(zlib.crc32(word) % WORD_BITS, BITS_PER_ROW)
+    def __contains__(self, phrase: bytes) -> bool:
+        row, bit = divmod(zlib.crc32(phrase) % WORD_BITS, BITS_PER_ROW)
         return row in self.rows and bool(self.rows[row][bit >> 3] >> (bit & 7) & 1)
 
 
 class WordNumbers(dict):
     """Numbers of the frequent words of one language; 0 for all others."""
 
-    def __init__(self, lang: str, frequent: WordTable) -> None:
+    def __init__(self, lang: str, frequent: PhraseTable) -> None:
         super().__init__()
         self.prefix, self.frequent, self.words = lang.encode() + b"\n", frequent, [b""]
 
@@ -104,6 +106,20 @@ class WordNumbers(dict):
         return number
 
 
+class WordLinks(dict):
+    """Whether two words, by their numbers, stand next to each other often."""
+
+    def __init__(self, numbers: WordNumbers, frequent: PhraseTable) -> None:
+        super().__init__()
+        self.numbers, self.frequent = numbers, frequent
+
+    def __missing__(self, pair: WordWindow) -> bool:
+        words = self.numbers.words
+        linked = all(pair) and self.numbers.prefix + words[pair[0]] + b" " + words[pair[1]] in self.frequent
+        self[pair] = linked
+        return linked
+
+
 class WindowTrie:
     """Counts of word windows, in hash containers below the first word, or the first two once a container burst."""
 
@@ -138,21 +154,30 @@ class WindowTrie:
             yield container
 
 
-def frequent_windows(numbers: WordNumbers, text: str | None, most_words: int) -> Iterator[WordWindow]:
-    """For every word of a text, it and the frequent words behind it, at least two and at most ``most_words``."""
+def frequent_pairs(numbers: WordNumbers, text: str | None) -> Iterator[WordWindow]:
+    """All pairs of frequent words that stand next to each other in a text."""
     for piece in pieces_of(text):
-        run: list[int] = []
-        for number in [*map(numbers.__getitem__, piece.split()), 0]:
-            if number:
-                run.append(number)
-                continue
-            for start in range(len(run) - 1):
-                yield tuple(run[start : start + most_words])
-            run = []
+        row = [*map(numbers.__getitem__, piece.split())]
+        yield from filter(all, zip(row, row[1:]))
 
 
-def window_runs(docs: DataFrame, frequent: WordTable, most_words: int) -> DataFrame:
-    """Sorted runs of windows with their counts: ``lang``, ``words`` (each with a space behind it) and ``n``."""
+def linked_windows(numbers: WordNumbers, links: WordLinks, text: str | None, most_words: int) -> Iterator[WordWindow]:
+    """For every word of a text, it and the words behind it while each pair is frequent: three to ``most_words``."""
+    for piece in pieces_of(text):
+        row = [*map(numbers.__getitem__, piece.split())]
+        first = 0
+        for end, linked in enumerate([*map(links.__getitem__, zip(row, row[1:])), False], 1):
+            if not linked:
+                for start in range(first, end - 2):
+                    yield tuple(row[start : min(end, start + most_words)])
+                first = end
+
+
+def window_runs(docs: DataFrame, frequent: PhraseTable, pairs: PhraseTable | None = None, most_words: int = 2) -> DataFrame:
+    """Sorted runs of windows with their counts: ``lang``, ``words`` (each with a space behind it) and ``n``.
+
+    Windows are pairs of frequent words or, given the frequent ``pairs``, longer.
+    """
 
     def run(lang: str, words: list[bytes], container: dict[WordWindow, int]) -> pa.RecordBatch:
         rows = sorted((b" ".join([words[i] for i in window]) + b" ", n) for window, n in container.items())
@@ -162,18 +187,26 @@ def window_runs(docs: DataFrame, frequent: WordTable, most_words: int) -> DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[WordNumbers, WindowTrie]] = {}
+        links: dict[str, WordLinks] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 if lang not in held:
                     held[lang] = WordNumbers(lang, frequent), WindowTrie()
                 numbers, trie = held[lang]
-                trie.add(frequent_windows(numbers, text.as_py(), most_words))
+                if pairs is None:
+                    trie.add(frequent_pairs(numbers, text.as_py()))
+                else:
+                    known = links.setdefault(lang, WordLinks(numbers, pairs))
+                    trie.add(linked_windows(numbers, known, text.as_py(), most_words))
+                    if len(known) > TASK_ENTRIES:
+                        known.clear()
                 if sum(trie.entries for _, trie in held.values()) > TASK_ENTRIES:
                     for lang, (numbers, trie) in held.items():
                         yield from (run(lang, numbers.words, c) for c in trie.take_largest(trie.entries // 2))
                 if sum(len(numbers) for numbers, _ in held.values()) > TASK_ENTRIES:
                     yield from rest(held)
                     held.clear()
+                    links.clear()
         yield from rest(held)
 
     def rest(held: dict[str, tuple[WordNumbers, WindowTrie]]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +216,10 @@ def window_runs(docs: DataFrame, frequent: WordTable, most_words: int) -> DataFr
     return _texts(docs).mapInArrow(count, "lang string, words string, n long")
 
 
-def count_beginnings(rows: Iterable[tuple[str, str, int]], least: int) -> Iterator[tuple[str, str, int]]:
-    """Count every beginning of two or more words of sorted windows.
+def count_beginnings(
+    rows: Iterable[tuple[str, str, int]], least: int, least_words: int = 3
+) -> Iterator[tuple[str, str, int]]:
+    """Count every beginning of ``least_words`` or more words of sorted windows.
 
     Beginnings of the first and last window may go on in a neighbouring
     range, so these are given whatever their count; of the others, those with
@@ -195,7 +230,7 @@ def count_beginnings(rows: Iterable[tuple[str, str, int]], least: int) -> Iterat
     first = 0  # entries of the path that the first window shares
 
     def closed(depth: int, least: int) -> Iterator[tuple[str, str, int]]:
-        for end in range(len(path), max(depth, 2), -1):
+        for end in range(len(path), max(depth, least_words), -1):
             if counts[end - 1] >= least or end <= first:
                 yield path[0], " ".join(path[1:end]), counts[end - 1]
 
@@ -216,7 +251,7 @@ def count_beginnings(rows: Iterable[tuple[str, str, int]], least: int) -> Iterat
 
 
 def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``f`` of all phrases of two or more words with at least ``least`` occurrences."""
+    """``lang``, ``phrase`` and ``f`` of all phrases of three or more words with at least ``least`` occurrences."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -230,6 +265,11 @@ def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
     return merged.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
+def pair_counts(runs: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``f`` of all pairs of words with at least ``least`` occurrences."""
+    return runs.groupBy("lang", F.rtrim("words").alias("phrase")).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+
+
 def _joined(words: Column, first: Column | int, count: Column) -> Column:
     return F.array_join(F.slice(words, first, count), " ")
 
@@ -295,8 +335,14 @@ def collocations(
     words = spark.read.parquet(f"{folder}/words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = words.where(F.col("f") >= least)
-    window_runs(docs, WordTable(frequent), most_words).write.parquet(f"{folder}/runs")
-    phrase_counts(spark.read.parquet(f"{folder}/runs"), least).unionByName(frequent).write.parquet(f"{folder}/phrases")
+    known = PhraseTable(frequent)
+    pair_counts(window_runs(docs, known), least).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    phrases = frequent.unionByName(pairs)
+    if most_words > 2:
+        window_runs(docs, known, PhraseTable(pairs), most_words).write.parquet(f"{folder}/runs")
+        phrases = phrases.unionByName(phrase_counts(spark.read.parquet(f"{folder}/runs"), least))
+    phrases.write.parquet(f"{folder}/phrases")
     weakest_cuts(spark.read.parquet(f"{folder}/phrases"), totals).write.parquet(f"{folder}/scored")
     best = best_of_each(independent(spark.read.parquet(f"{folder}/scored"), held_percent), top)
     return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

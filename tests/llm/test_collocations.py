@@ -93,7 +93,7 @@ def test_beginnings_are_whole_over_any_ranges():
         got = Counter()
         for i in range(ranges):
             part = rows[i * len(rows) // ranges : (i + 1) * len(rows) // ranges]
-            got.update({phrase: n for _, phrase, n in C.count_beginnings(part, 20)})
+            got.update({phrase: n for _, phrase, n in C.count_beginnings(part, 20, least_words=2)})
         assert {p: n for p, n in got.items() if n >= 20} == {p: n for p, n in want.items() if n >= 20}
 
 
