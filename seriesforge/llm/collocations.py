@@ -14,8 +14,10 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,13 +126,13 @@ class WindowTrie:
     """Counts of word windows, in hash containers below the first word, or the first two once a container burst."""
 
     def __init__(self) -> None:
-        self.containers: dict[WordWindow, dict[WordWindow, int]] = defaultdict(dict)
-        self.burst: set[WordWindow] = set()
+        self.containers: dict[int | WordWindow, dict[WordWindow, int]] = defaultdict(dict)
+        self.burst: set[int] = set()
         self.entries = 0
 
     def add(self, windows: Iterable[WordWindow]) -> None:
         for window in windows:
-            head = window[:1]
+            head = window[0]
             if head in self.burst:
                 head = window[:2]
             container = self.containers[head]
@@ -139,7 +141,7 @@ class WindowTrie:
                 continue
             container[window] = 1
             self.entries += 1
-            if len(head) == 1 and len(container) > CONTAINER_ENTRIES:
+            if len(container) > CONTAINER_ENTRIES and len(window) > 2 and head == window[0]:
                 self.burst.add(head)
                 for held, count in self.containers.pop(head).items():
                     self.containers[held[:2]][held] = count
@@ -173,17 +175,31 @@ def linked_windows(numbers: WordNumbers, links: WordLinks, text: str | None, mos
                 first = end
 
 
+def _some(subtrees: Iterator[dict[WordWindow, int]], least: int) -> Iterator[tuple[WordWindow, int]]:
+    """The windows of the next whole subtrees, until there are at least ``least``."""
+    given = 0
+    while given < least and (subtree := next(subtrees, None)):
+        yield from subtree.items()
+        given += len(subtree)
+
+
 def window_runs(docs: DataFrame, frequent: PhraseTable, pairs: PhraseTable | None = None, most_words: int = 2) -> DataFrame:
     """Sorted runs of windows with their counts: ``lang``, ``words`` (each with a space behind it) and ``n``.
 
     Windows are pairs of frequent words or, given the frequent ``pairs``, longer.
     """
 
-    def run(lang: str, words: list[bytes], container: dict[WordWindow, int]) -> pa.RecordBatch:
-        rows = sorted((b" ".join([words[i] for i in window]) + b" ", n) for window, n in container.items())
-        texts, counts = zip(*rows)
-        langs = pa.repeat(lang, len(rows))
-        return pa.RecordBatch.from_arrays([langs, _strings(list(texts)), pa.array(counts, pa.int64())], ["lang", "words", "n"])
+    def runs(lang: str, words: list[bytes], subtrees: Iterator[dict[WordWindow, int]]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(words, pa.binary())
+        while windows := list(_some(subtrees, CONTAINER_ENTRIES)):
+            places, counts = zip(*windows)
+            parts = [names.take(pa.array(numbers, pa.int64())) for numbers in zip_longest(*places)]
+            end = pa.scalar(b"", pa.binary())
+            texts = pc.binary_join_element_wise(*parts, end, b" ", null_handling="skip")
+            run = pa.RecordBatch.from_arrays([
+                pa.repeat(lang, len(windows)), texts.cast(pa.string()), pa.array(counts, pa.int64())
+            ], ["lang", "words", "n"])
+            yield run.take(pc.sort_indices(texts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[WordNumbers, WindowTrie]] = {}
@@ -202,7 +218,7 @@ def window_runs(docs: DataFrame, frequent: PhraseTable, pairs: PhraseTable | Non
                         known.clear()
                 if sum(trie.entries for _, trie in held.values()) > TASK_ENTRIES:
                     for lang, (numbers, trie) in held.items():
-                        yield from (run(lang, numbers.words, c) for c in trie.take_largest(trie.entries // 2))
+                        yield from runs(lang, numbers.words, trie.take_largest(trie.entries // 2))
                 if sum(len(numbers) for numbers, _ in held.values()) > TASK_ENTRIES:
                     yield from rest(held)
                     held.clear()
@@ -211,7 +227,7 @@ def window_runs(docs: DataFrame, frequent: PhraseTable, pairs: PhraseTable | Non
 
     def rest(held: dict[str, tuple[WordNumbers, WindowTrie]]) -> Iterator[pa.RecordBatch]:
         for lang, (numbers, trie) in held.items():
-            yield from (run(lang, numbers.words, c) for c in trie.take_largest(0))
+            yield from runs(lang, numbers.words, trie.take_largest(0))
 
     return _texts(docs).mapInArrow(count, "lang string, words string, n long")
 
