@@ -3,8 +3,9 @@
 Markup is stripped and every block element becomes one line.  Text lengths
 summed over sliding windows of lines rise steeply where the article begins
 (surge) and fall to nothing where it ends (dive); the lines between a surge
-and its dive are the main text.  Lines of menus, forms, adverts and other page
-furniture have length zero.
+and its dive are the main text.  Blank lines set the sections of a page off
+from each other.  Lines of menus, forms, adverts and other page furniture, and
+those outside an article element where a page has one, have length zero.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from statistics import median
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +23,24 @@ from seriesforge.llm.text import per_text
 
 #: Lines summed per window.
 WINDOW = 3
-#: A window starts a surge at this share of the page's median line with text.
+#: A part of several lines holds a surge if a window reaches this share of the page's median line with text.
 SURGE_SHARE = 0.2
 #: Lines whose link text exceeds this share count as navigation outside an article element.
 MAX_LINK_SHARE = 0.5
 
-RAW_TEXT = {"script", "style", "template", "textarea", "noscript", "iframe", "title", "svg", "math", "object"}
+RAW_TEXT = {"script", "style", "template", "textarea", "noscript", "iframe", "title", "svg", "annotation", "object"}
+#: Elements whose closing slash counts, so that they have no content.
+FOREIGN = {"svg", "annotation"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt",
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr",
     "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th",
     "thead", "tr", "ul",
 }
+#: Elements that lay out a page: blank lines stand around one with several lines of text.
+SECTIONS = {"div", "section", "center", "td"}
+#: Furniture between the sections of a page.
+DIVIDERS = {"nav", "header", "footer"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "header"}
 #: Open elements that a new element of this name ends, as their end tags may be left out.
 ENDS = {
@@ -43,7 +51,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Names in class, id or role attributes that mark page furniture: they end in such a word ("top-menu"), or
 #: start with one and go on with words for parts of it ("menu-items"), unlike "has-sidebar" or "search-methods".
 FURNITURE_NAMES = re.compile(
-    r"(?!(?:has|with|without|no|is|not)[-_])(?:[^\s_-]*[-_])*?(?:ads?|adverts?|advertisements?|advertising|sponsor(ed)?|promo(tion)?s?|banners?|sidebars?|side-bar"
+    r"(?!(?:has|with|without|no|is|not)[-_]|(?:entry|post|article|story)[-_]headers?$)(?:[^\s_-]*[-_])*?(?:ads?|adverts?|advertisements?|advertising|sponsor(ed)?|promo(tion)?s?|banners?|sidebars?|side-bar"
     r"|widgets?|menus?|nav|navbar|navigation|breadcrumbs?|headers?|footers?|comments?|disqus|respond|replies|notices?"
     r"|cookies?|consent|popups?|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended"
     r"|pagination|pager|complementary|contentinfo|search|toolbar|alert)"
@@ -65,6 +73,8 @@ class _Lines:
 
     def __init__(self) -> None:
         self.lines: list[tuple[str, int, bool]] = []
+        self.headings: set[int] = set()  # lines that are headings
+        self.breaks: set[int] = set()  # lines with blank lines before them
         self.parts: list[str] = []
         self.linked = 0
 
@@ -80,9 +90,16 @@ class _Lines:
             text = " ".join(html.unescape(raw).split())
             if text:
                 menu = not (in_article or heading) and self.linked > MAX_LINK_SHARE * len(raw)
+                if heading:
+                    self.headings.add(len(self.lines))
                 self.lines.append((text, 0 if menu else len(text), in_article))
         self.parts, self.linked = [], 0
 
+    def set_off(self, first: int) -> None:
+        """Put blank lines around the lines from ``first`` on if there are several."""
+        if len(self.lines) - first > 1:
+            self.breaks |= {first, len(self.lines)}
+
 
 def _is_named_furniture(attributes: str) -> bool:
     names = (name for m in NAMING.finditer(attributes) for name in CAMEL.sub(r"\1-\2", m[1].strip("\"'")).lower().split())
@@ -98,13 +115,14 @@ def _furniture(name: str, attributes: str, in_article: bool) -> int:
     return int(_is_named_furniture(attributes))
 
 
-def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
+def page_lines(page: str, wrapped: bool = False) -> _Lines:
     """The page's lines in order as (text, weight, inside an article element), without furniture.
 
     With ``wrapped``, an article element counts also inside an element that only its names mark as furniture.
     """
     out, at, size = _Lines(), 0, len(page)
-    stack: list[tuple[str, int, bool]] = []  # open elements: name, in furniture, in article
+    stack: list[tuple[str, int, bool, int]] = []  # open elements: name, around it in furniture and article, first line
+    unclosed: set[str] = set()  # elements without an end tag in the rest of the page
     depth: Counter[str] = Counter()  # open elements by name
     dropped, article = 0, False
     links, tag, last_close = 0, TAG, page.rfind(">")
@@ -143,9 +161,14 @@ def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
         if name == "br" and not dropped:
             out.add(" ", False)
         if not closing and name in RAW_TEXT:
+            empty = attributes.endswith("/")
+            if empty and (name in FOREIGN or name in unclosed):
+                continue
             end = re.compile(f"</{re.escape(name)}(?=[\\s/>])[^>]*>", re.IGNORECASE).search(page, at)
-            if not end and not attributes.endswith("/"):
+            if not end and not empty:
                 break
+            if not end:
+                unclosed.add(name)
             at = end.end() if end else at
             continue
         if name in BLOCKS:
@@ -155,9 +178,11 @@ def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
         if not closing:
             if name in BLOCKS or name in FURNITURE or _furniture(name, attributes, article):
                 while stack and stack[-1][0] in ENDS.get(name, ()):
-                    opened, dropped, article = stack.pop()
+                    opened, dropped, article, _ = stack.pop()
                     depth[opened] -= 1
-                stack.append((name, dropped, article))
+                if name in DIVIDERS and not article:
+                    out.breaks.add(len(out.lines))
+                stack.append((name, dropped, article, len(out.lines)))
                 depth[name] += 1
                 dropped = max(dropped, _furniture(name, attributes, article))
                 if wrapped and dropped == 1 and name in ("article", "main") and not _is_named_furniture(attributes):
@@ -165,32 +190,42 @@ def page_lines(page: str, wrapped: bool = False) -> list[tuple[str, int, bool]]:
                 article = article or (name in ("article", "main") and not dropped)
         elif depth[name]:
             while stack:
-                opened, dropped, article = stack.pop()
+                opened, dropped, article, first = stack.pop()
                 depth[opened] -= 1
+                if opened in SECTIONS:
+                    out.set_off(first)
                 if opened == name:
                     break
     out.close(article)
-    return out.lines
+    return out
 
 
-def between_surge_and_dive(weights: list[int]) -> list[bool]:
+def between_surge_and_dive(weights: list[int], headings: Collection[int] = (), certain: bool = False) -> list[bool]:
     """Which lines lie between a surge and its dive.
 
-    A surge begins at the first line with text after a dive and counts when a
-    window before the next dive reaches ``SURGE_SHARE`` of the median line with
-    text.  A dive is a window without text.  Lines between two kept parts, such
-    as a list of sources, belong to the text.
+    A surge begins at the first line with text after a dive, and a dive is a
+    window without text.  A surge counts when a window before the next dive
+    reaches ``SURGE_SHARE`` of the median line with text, or when its only line
+    is as long as that median; with ``certain`` every surge counts.  Lines
+    between two kept parts, such as a list of sources, belong to the text, and
+    so do a heading right before the text and the lines behind that heading.
     """
     n = len(weights)
     sums = [sum(weights[i : i + WINDOW]) for i in range(n)]
-    least = SURGE_SHARE * median(filter(None, weights)) if any(weights) else 0
-    keep, start = [False] * n, 0
+    usual = median(filter(None, weights)) if any(weights) else 0
+    keep, start, titled = [False] * n, 0, None
     while start < n:
         if not weights[start]:
             start += 1
             continue
         dive = next((i for i in range(start, n) if not sums[i]), n)
-        keep[start:dive] = [max(sums[start:dive]) >= least] * (dive - start)
+        lines = sum(map(bool, weights[start:dive]))
+        if certain or max(sums[start:dive]) >= usual * (SURGE_SHARE if lines > 1 else 1):
+            first = start if titled is None else titled
+            keep[first:dive] = [True] * (dive - first)
+            titled = None
+        else:
+            titled = next((i for i in range(start, dive) if i in headings), None)
         start = dive
     if True in keep:
         first, end = keep.index(True), n - keep[::-1].index(True)
@@ -200,14 +235,26 @@ def between_surge_and_dive(weights: list[int]) -> list[bool]:
 
 def extract(page: str | None) -> tuple[str, int]:
     """The page's main text, one block per line, and its length."""
-    lines = page_lines(page or "")
-    if page and not any(in_article for _, _, in_article in lines) and ARTICLE.search(page):
+    found = page_lines(page or "")
+    article = any(in_article for _, _, in_article in found.lines)
+    if page and not article and ARTICLE.search(page):
         inner = page_lines(page, wrapped=True)
-        lines = inner if any(in_article for _, _, in_article in inner) else lines
-    if any(in_article for _, _, in_article in lines):
-        lines = [(text, len(text), True) for text, _, in_article in lines if in_article]
-    keep = between_surge_and_dive([weight for _, weight, _ in lines])
-    text = "\n".join(line[0] for line, kept in zip(lines, keep) if kept)
+        article = any(in_article for _, _, in_article in inner.lines)
+        found = inner if article else found
+    texts: list[str] = []
+    weights: list[int] = []
+    headings: set[int] = set()
+    for i, (text, weight, in_article) in enumerate(found.lines):
+        if i in found.breaks:
+            texts += [""] * WINDOW
+            weights += [0] * WINDOW
+        if i in found.headings:
+            headings.add(len(texts))
+        outside = article and not in_article
+        texts.append("" if outside else text)
+        weights.append(0 if outside else len(text) if article else weight)
+    keep = between_surge_and_dive(weights, headings, certain=article)
+    text = "\n".join(text for text, kept in zip(texts, keep) if kept and text)
     return text, len(text)
 
 

@@ -146,6 +146,8 @@ def test_article_text(spark, sf001):
         article = page.html[page.html.index("<article>") : page.html.index("</article>")]
         blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in re.split("<p>|</p>|</h1>|<br>", article))
         assert found[page.page_id].text == "\n".join(filter(None, blocks))
+        unmarked = page.html.replace("<article>", "<div>").replace("</article>", "</div>")
+        assert main_text.extract(unmarked)[0] == found[page.page_id].text
 
 
 def test_page_without_article_element():
@@ -242,3 +244,21 @@ def test_empty_tables(spark):
     reports = [repetition.repetition_report(docs), secret_scan.secret_report(docs), license_scan.license_report(docs)]
     reports += [personal_data.personal_report(spark, docs), personal_data.sanitise(spark, docs)]
     assert [report.count() for report in reports] == [0] * 5
+
+
+def test_line_blocks_find_the_text_between_short_lines():
+    paragraphs = [prose(i, 40) for i in range(5)]
+    body = "<div><h2>Heading</h2></div><div>" + "".join(f"<p>{p}</p>" for p in paragraphs) + "<p>End.</p></div>"
+    page = f"<body><div>Welcome to this site</div>{body}<div>Copyright 2020 A. Writer</div></body>"
+    assert main_text.extract(page)[0].split("\n") == ["Heading", *paragraphs, "End."]
+
+
+def test_elements_inside_sentences_and_titles():
+    assert main_text.extract("<p>One</p><svg/><p>Two</p><svg><text>no</text></svg><p>Three</p>")[0] == "One\nTwo\nThree"
+    assert main_text.extract("<p>Let <math><mi>x</mi><annotation>x</annotation></math> be.</p>")[0] == "Let x be."
+    for header in ("<header>", '<header class="entry-header">', '<div class="entry-header">'):
+        end = header.split()[0].strip("<>")
+        assert main_text.extract(f"<article>{header}<h1>Title</h1></{end}><p>Text.</p></article>")[0] == "Title\nText."
+    start = time.process_time()
+    assert main_text.extract("<p>a</p>" + "<iframe/>" * 100_000)[0] == "a"
+    assert time.process_time() - start < 20
