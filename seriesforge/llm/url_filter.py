@@ -13,9 +13,11 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesforge.llm.labelled_urls import ALLOW, BLOCK
+
 #: The classifier is fitted on at most this many distinct labelled URLs, chosen by hash.
 MAX_LABELLED = 20_000
 NGRAM_LENGTHS = (3, 4)
@@ -85,6 +87,14 @@ def fit_verdicts(labelled: DataFrame, most: int = MAX_LABELLED) -> PipelineModel
     return PipelineModel([hashing, regression.fit(rows)])
 
 
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The URLs labelled by hand that come with the library: ``host``, ``path`` and ``verdict``."""
+    rows = F.array(*(F.struct(F.lit(f"x://{url}").alias("url"), F.lit(verdict).alias("verdict"))
+                     for verdict, urls in (("allow", ALLOW), ("block", BLOCK)) for url in urls))
+    host, path = host_and_path(F.col("url"))
+    return spark.range(1).select(F.inline(rows)).select(host.alias("host"), path.alias("path"), "verdict")
+
+
 def judge_urls(urls: DataFrame, model: PipelineModel | None) -> DataFrame:
     """``urls`` (with ``host`` and ``path``) and the classifier's ``learned`` verdict."""
     if model is None:
@@ -100,15 +110,14 @@ def filter_urls(
     """One row per page: ``page_id``, host, path, the rule that fits, and the verdict.
 
     A rule's verdict comes first, the classifier's is for URLs without a rule.
-    ``labelled`` holds ``host``, ``path`` and ``verdict``; without it the URLs
-    that the rules decide serve as examples.  Pages without a usable URL have
+    It learns from ``labelled`` with ``host``, ``path`` and ``verdict``, by default
+    the URLs labelled by hand that come with the library.  Pages without a usable URL have
     an empty host and path and are judged like any other.
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = parts.withColumn("_found", matching_rule(F.col("host"), F.col("path"), rules))
-    examples = judged.where("_found is not null").select("host", "path", "_found.verdict")
-    model = fit_verdicts(examples if labelled is None else labelled)
+    model = fit_verdicts(labelled_urls(pages.sparkSession) if labelled is None else labelled)
     return judge_urls(judged, model).select(
         "page_id", "host", "path", "_found.rule", F.coalesce("_found.verdict", "learned").alias("verdict")
     )

@@ -34,6 +34,27 @@ def test_held_out_accuracy(spark, data_root):
     assert judged.agg(F.avg((F.col("verdict") == F.col("learned")).cast("double"))).first()[0] > 0.95
 
 
+def test_accuracy_on_held_out_labelled_urls(spark):
+    """Each fifth of the URLs labelled by hand is judged by what the others teach; no rule is involved."""
+    urls = U.labelled_urls(spark).withColumn("_fold", F.pmod(F.xxhash64("host"), F.lit(5)))
+    right = 0
+    for fold in range(5):
+        judged = U.judge_urls(urls.where(F.col("_fold") == fold), U.fit_verdicts(urls.where(F.col("_fold") != fold)))
+        right += judged.where("verdict = learned").count()
+    assert right >= 0.9 * urls.count()
+
+
+def test_ngrams_equal_plain_slices(spark):
+    hosts = ["a.example.com", "", "x", "é.net"]
+    rows = spark.createDataFrame([(h, f"/{h}/1") for h in hosts], "host string, path string")
+    for row in rows.select("host", "path", U.character_ngrams(F.col("host"), F.col("path")).alias("grams")).collect():
+        want = []
+        for prefix, value in (("h", f"^{row.host}$"), ("p", f"^{row.path}$")):
+            for n in U.NGRAM_LENGTHS:
+                want += [prefix + value[i : i + n] for i in range(max(len(value) - n + 1, 1))]
+        assert row.grams == want
+
+
 def windows_found(text: str | None, items: list[tuple]) -> tuple[int, set[int], set[str]]:
     words, hit, found = plain_words(text), set(), set()
     for item_id, item in items:
