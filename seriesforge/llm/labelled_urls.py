@@ -3,7 +3,7 @@
 All hosts are invented.  They show how such sites tend to name themselves.
 """
 
-#: Encyclopedias, news, science, documentation, schools, public bodies, clubs and personal pages.
+#: Encyclopedias, news, science, documentation, schools, public bodies, clubs, firms and personal pages.
 ALLOW = """
 www.cityhistory.org/wiki/old-town-bridge
 en.openencyclopedia.org/wiki/Photosynthesis
@@ -55,11 +55,48 @@ www.cyclingdiary.com/blog/mountain-roads
 www.physicsforum.net/questions/gravity
 www.languagelearning.org/lessons/spanish-verbs
 www.languagelearning.org/articles/grammar
+www.hillandson.com/en/412
+www.hillandson.com/de/77.html
+blog.tollerfield.com/en/1530
+blog.tollerfield.com/fr/98
+m.berringtons.com/es/641.html
+m.berringtons.com/en/20
+ostermann.com/de/3307
+ostermann.com/kontakt
+lafontaine.com/fr/815.html
+blog.moreauetfils.com/fr/66
+www.ruizhermanos.com/es/1204
+m.ruizhermanos.com/es/59
+thornbury.com/en/9021.html
+www.whitlock.com/about
+tinsmith.com/en/7
+m.thatcher.com/en/388
+blog.weatherby.com/en/2764.html
+www.norrington.com/products/lamps
+hendersons.com/contact
+www.kaltenbach.net/de/518
+m.kaltenbach.net/de/4410.html
+blog.thistledown.net/en/36
+thistledown.net/en/7125
+www.ellsworth.net/fr/290
+m.ellsworth.net/es/1873
+northton.net/en/642.html
+www.tennanthall.net/archive/2014
+blog.roussel.net/fr/5006
+castellanos.net/es/31.html
+www.anderton.com/team
+m.heatherly.com/en/119
+blog.stonehouse.com/en/8450
+reinhardt.com/de/263.html
+www.theodora.com/fr/4
+m.southerton.net/en/971
+wetherell.com/en/3318
+blog.bennington.com/de/702
 """.split()
 
 #: Gambling, pills, adult, loans, fake prizes, cracked software, copied goods, link farms and trackers.
 BLOCK = """
-www.casino-win.net/bonus/free-spins
+www.casino-palace.net/bonus/free-spins
 casino-royal-bonus.com/slots
 best-casino-online.biz/jackpot
 www.lucky-slots-casino.info/win-big
@@ -109,4 +146,18 @@ hot-deals-click-now.biz/offer
 free-spins-win-cash.com/claim-bonus
 win-jackpot-now.top/free-spins
 slots-bonus-free.biz/claim
+www.grand-casino-club.com/en/214
+m.casino-bonus-night.net/de/8801.html
+blog.poker-win-big.com/en/57
+free-slots-casino.com/fr/930
+www.sports-bets-free.net/en/4402
+m.buy-pills-cheap.com/es/76.html
+cheap-meds-pills.net/en/1290
+blog.diet-pills-cheap.com/fr/318
+www.free-sexy-cams.com/en/605
+m.xxx-porn-free.net/de/23
+quick-cash-loans.com/en/7714.html
+www.cheap-loans-now.net/es/160
+free-prize-win.com/en/3051
+m.replica-watches-buy.net/fr/489
 """.split()
