@@ -89,20 +89,21 @@ def last_known(site_rows: DataFrame) -> DataFrame:
     """Every series of a site at each timestamp of the site, with its latest reading and that reading's age.
 
     Days are filled separately.  Each starts from the last reading of the days
-    before, which comes from a small table of one row per series and day.
+    before, which comes from a small table of one row per series and day on which
+    the site has readings.
     """
     day = F.floor(F.col("ts") / F.lit(DAY_MS))
     reading = F.struct("ts", "value", "label")
     readings = site_rows.select("site_id", KEY, "ts", day.alias("_day"), reading.alias("_reading"))
     stamps = readings.select("site_id", "ts", "_day").distinct()
-    ends = readings.groupBy("site_id").agg(F.max("_day").alias("_end"), F.collect_set(KEY).alias("_keys"))
-    grid = stamps.join(ends, "site_id").select("site_id", "ts", "_day", F.explode("_keys").alias(KEY))
-
-    latest = readings.groupBy("site_id", KEY, "_day").agg(F.max_by("_reading", "ts").alias("_before"))
-    following = F.lead("_day").over(Window.partitionBy("site_id", KEY).orderBy("_day"))
-    carried = latest.withColumn("_next", following).join(ends.select("site_id", "_end"), "site_id")
-    carried = carried.withColumn("_until", F.coalesce("_next", "_end")).where("_until > _day").select(
-        KEY, F.explode(F.sequence(F.col("_day") + 1, "_until")).alias("_day"), "_before"
+    members = readings.groupBy("site_id").agg(F.collect_set(KEY).alias("_keys"))
+    grid = stamps.join(members, "site_id").select("site_id", "ts", "_day", F.explode("_keys").alias(KEY))
+
+    latest = readings.groupBy("site_id", KEY, "_day").agg(F.max_by("_reading", "ts").alias("_latest"))
+    days = stamps.select("site_id", "_day").distinct().join(members, "site_id").select("site_id", "_day", F.explode("_keys").alias(KEY))
+    earlier = Window.partitionBy("site_id", KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.join(latest, ["site_id", KEY, "_day"], "left").select(
+        KEY, "_day", F.last("_latest", ignorenulls=True).over(earlier).alias("_before")
     )
     filled = grid.join(readings.select(KEY, "ts", "_reading"), [KEY, "ts"], "left").join(carried, [KEY, "_day"], "left")
     upto = Window.partitionBy(KEY, "_day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)

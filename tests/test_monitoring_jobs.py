@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from seriesforge.operators.parametrized import POWER_STEP, all_powers
 from seriesforge.plans import monitoring_jobs as M
 from seriesforge.plans.site_panels import _SITE_SERIES_SQL, fit_site_ridge, site_panel_coverage
 from seriesforge.plans.tables import long_series
@@ -34,6 +35,23 @@ def test_episodes_take_any_condition(spark, tmp_path):
     ]
 
 
+def test_gaps_are_filled_across_far_apart_times(spark):
+    """Made-up readings, one of them near the end of the long range."""
+    far = 9_223_372_036_854_775_000
+    rows = [(1, "a", 0, 1.0, None), (1, "b", 5, 2.0, 7.0), (1, "a", far, 3.0, None), (2, "c", -far, 4.0, None)]
+    found = M.last_known(spark.createDataFrame(rows, "site_id long, series_key string, ts long, value double, label double"))
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 0, "a", 1.0, None, 0), (1, 5, "a", 1.0, None, 5), (1, far, "a", 3.0, None, 0),
+        (1, 0, "b", None, None, None), (1, 5, "b", 2.0, 7.0, 0), (1, far, "b", 2.0, 7.0, far - 5), (2, -far, "c", 4.0, None, 0),
+    }
+
+
+def test_powers_of_a_huge_degree(spark):
+    degrees = spark.createDataFrame([(1, 0), (2, 3), (3, POWER_STEP), (4, 3 * POWER_STEP - 1)], "request_id long, m int")
+    found = all_powers(degrees).groupBy("request_id").agg(F.min("idx"), F.max("idx"), F.count_distinct("idx"), F.count("idx"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0, m, m + 1, m + 1) for i, m in degrees.collect()}
+
+
 def test_predictions_apply_the_site_model_to_unlabelled_rows(spark, data_root):
     tables = f"{data_root}/sf0.01"
     got = M.predict_missing_labels(spark, tables).toPandas()
