@@ -247,5 +247,8 @@ def licenses(text: Column) -> Column:
 
 
 def license_report(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, phrase counts and places, labels and score."""
+    """One row per document: ``doc_id``, phrase counts and places, labels and score.
+
+    Repeated rows each give a row; an empty table gives none.
+    """
     return docs.select("doc_id", licenses(F.col("text")).alias("s")).select("doc_id", "s.*").drop("detections")

@@ -270,5 +270,8 @@ def main_text(page: Column) -> Column:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """One row per page: ``page_id``, ``url``, main text and its length in characters."""
+    """One row per page: ``page_id``, ``url``, main text and its length in characters.
+
+    Repeated rows each give a row; an empty table gives none.
+    """
     return pages.select("page_id", "url", main_text(F.col("html")).alias("m")).select("page_id", "url", "m.*")

@@ -266,7 +266,10 @@ def sanitise(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def personal_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per document: counts of protected values, a digest of their spans, and all spans as text."""
+    """One row per document: counts of protected values, a digest of their spans, and all spans as text.
+
+    Repeated rows each give a row; an empty table gives none.
+    """
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

@@ -102,5 +102,8 @@ def secrets(text: Column, tokenizer_dir: str | None = None) -> Column:
 
 
 def secret_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row per document: ``doc_id``, counts of known formats, and all spans."""
+    """One row per document: ``doc_id``, counts of known formats, and all spans.
+
+    Repeated rows each give a row; an empty table gives none.
+    """
     return docs.select("doc_id", secrets(F.col("text"), tokenizer_dir).alias("s")).select("doc_id", "s.*")
