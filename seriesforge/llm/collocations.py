@@ -1,21 +1,25 @@
 """Collocations: word sequences that stand together more often than their parts would by chance.
 
-Tasks count short word windows in a trie over word numbers whose leaves are
-hash containers.  A container that grows too large bursts into one per next
-word, and a full trie hands on its largest subtrees as sorted runs.  Spark
-deals the runs out by ranges of windows, so that windows with a common
-beginning meet in order, and one pass over them counts every beginning.  Pairs
-are counted first: a longer window only reaches as far as each of its pairs is
-frequent, since no phrase is more frequent than a pair in it.
+Tasks write texts as rows of word numbers and count short word windows in
+whole blocks of such rows.  Pairs are counted first: a longer window only
+reaches as far as each of its pairs is frequent, since no phrase is more
+frequent than a pair in it.  A trie over word numbers, whose leaves are hash
+containers, adds up the longer windows of several blocks.  A container that
+grows too large bursts into one per next word, and a full trie hands on its
+largest subtrees as sorted runs.  Spark deals the runs out by ranges of
+windows, so that windows with a common beginning meet in order, and one pass
+over them counts every beginning.
 """
 
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import zip_longest
+from itertools import chain, repeat, zip_longest
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,9 +38,13 @@ TOP = 2000
 #: Entries of one hash container, and of all containers and word lists of a task.
 CONTAINER_ENTRIES = 20_000
 TASK_ENTRIES = 400_000
+#: Characters of texts whose windows are counted at once.
+BLOCK_CHARS = 1 << 23
 #: Bits of the table that tells frequent words or pairs; a rare one on a frequent one's bit costs time, not accuracy.
 WORD_BITS = 1 << 26
-BITS_PER_ROW = 8 * 4096  # of Spark's bitmap functions
+BYTES_PER_ROW = 4096  # of Spark's bitmap functions
+#: Factor between the checksums of two words in the place of their pair.
+PAIR_FACTOR = 1_000_003
 
 #: Byte map that lower-cases A-Z and turns the marks that end a piece into line feeds.
 _PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -82,44 +90,49 @@ class PhraseTable:
     """A bit for every frequent word or pair of a language, in a table of fixed size."""
 
     def __init__(self, frequent: DataFrame) -> None:
-        slot = F.crc32(F.concat_ws("\n", "lang", "phrase")) % WORD_BITS + 1
+        codes = F.transform(F.split("phrase", " "), lambda word: F.crc32(F.concat_ws("\n", "lang", word)))
+        slot = F.aggregate(codes, F.lit(0).cast("bigint"), lambda slot, code: (slot * PAIR_FACTOR + code) % WORD_BITS) + 1
         rows = frequent.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("row"))
-        bits = rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-        self.rows = {row["row"] - 1: bytes(row["bits"]) for row in bits.collect()}  # WORD_BITS in all
+        bits = bytearray(WORD_BITS // 8)
+        for row in rows.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():  # WORD_BITS in all
+            start = (row["row"] - 1) * BYTES_PER_ROW
+            bits[start : start + BYTES_PER_ROW] = row["bits"]
+        self.bits = bytes(bits)
 
-    def __contains__(self, phrase: bytes) -> bool:
-        row, bit = divmod(zlib.crc32(phrase) % WORD_BITS, BITS_PER_ROW)
-        return row in self.rows and bool(self.rows[row][bit >> 3] >> (bit & 7) & 1)
+    def _has(self, slots: np.ndarray) -> np.ndarray:
+        return (np.frombuffer(self.bits, np.uint8)[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+
+    def has_words(self, codes: np.ndarray) -> np.ndarray:
+        return self._has(codes % WORD_BITS)
+
+    def has_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._has((left % WORD_BITS * PAIR_FACTOR + right) % WORD_BITS)
 
 
 class WordNumbers(dict):
-    """Numbers of the frequent words of one language; 0 for all others."""
+    """Numbers of the frequent words of one language; 0 for all else."""
 
     def __init__(self, lang: str, frequent: PhraseTable) -> None:
-        super().__init__()
-        self.prefix, self.frequent, self.words = lang.encode() + b"\n", frequent, [b""]
+        super().__init__({b"": 0, b".": 0})  # a full stop stands between pieces, and in no word
+        self.start, self.frequent = zlib.crc32(lang.encode() + b"\n"), frequent
+        self.words, self.codes = [b""], array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
-        number = 0
-        if self.prefix + word in self.frequent:
-            number = len(self.words)
-            self.words.append(word)
-        self[word] = number
+        self[word] = number = len(self.words)
+        self.words.append(word)
+        self.codes.append(zlib.crc32(word, self.start))
         return number
 
-
-class WordLinks(dict):
-    """Whether two words, by their numbers, stand next to each other often."""
-
-    def __init__(self, numbers: WordNumbers, frequent: PhraseTable) -> None:
-        super().__init__()
-        self.numbers, self.frequent = numbers, frequent
-
-    def __missing__(self, pair: WordWindow) -> bool:
-        words = self.numbers.words
-        linked = all(pair) and self.numbers.prefix + words[pair[0]] + b" " + words[pair[1]] in self.frequent
-        self[pair] = linked
-        return linked
+    def row(self, texts: list[str | None]) -> np.ndarray:
+        """The numbers of all words of the texts, with 0 between pieces."""
+        marked = b" . ".join(chain([b""], chain.from_iterable(map(pieces_of, texts)), [b""]))
+        words = pc.ascii_split_whitespace(_strings([marked])).flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        codes = np.fromiter(map(zlib.crc32, distinct, repeat(self.start)), np.int64, len(distinct))
+        numbers = np.zeros(len(distinct), np.int32)
+        for place in np.flatnonzero(self.frequent.has_words(codes)).tolist():
+            numbers[place] = self[distinct[place]]
+        return numbers[words.indices.to_numpy()]
 
 
 class WindowTrie:
@@ -130,16 +143,16 @@ class WindowTrie:
         self.burst: set[int] = set()
         self.entries = 0
 
-    def add(self, windows: Iterable[WordWindow]) -> None:
-        for window in windows:
+    def add(self, windows: Iterable[WordWindow], counts: Iterable[int] = repeat(1)) -> None:
+        for window, n in zip(windows, counts):
             head = window[0]
             if head in self.burst:
                 head = window[:2]
             container = self.containers[head]
             if window in container:
-                container[window] += 1
+                container[window] += n
                 continue
-            container[window] = 1
+            container[window] = n
             self.entries += 1
             if len(container) > CONTAINER_ENTRIES and len(window) > 2 and head == window[0]:
                 self.burst.add(head)
@@ -156,23 +169,30 @@ class WindowTrie:
             yield container
 
 
-def frequent_pairs(numbers: WordNumbers, text: str | None) -> Iterator[WordWindow]:
-    """All pairs of frequent words that stand next to each other in a text."""
-    for piece in pieces_of(text):
-        row = [*map(numbers.__getitem__, piece.split())]
-        yield from filter(all, zip(row, row[1:]))
-
-
-def linked_windows(numbers: WordNumbers, links: WordLinks, text: str | None, most_words: int) -> Iterator[WordWindow]:
-    """For every word of a text, it and the words behind it while each pair is frequent: three to ``most_words``."""
-    for piece in pieces_of(text):
-        row = [*map(numbers.__getitem__, piece.split())]
-        first = 0
-        for end, linked in enumerate([*map(links.__getitem__, zip(row, row[1:])), False], 1):
-            if not linked:
-                for start in range(first, end - 2):
-                    yield tuple(row[start : min(end, start + most_words)])
-                first = end
+def frequent_pairs(row: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """First and second words of all pairs of frequent words that stand next to each other, and their counts."""
+    both = (row[:-1] > 0) & (row[1:] > 0)
+    pairs, counts = np.unique(row[:-1][both].astype(np.int64) << 32 | row[1:][both], return_counts=True)
+    return [pairs >> 32, pairs & 0xFFFFFFFF], counts
+
+
+def linked_windows(
+    row: np.ndarray, codes: np.ndarray, pairs: PhraseTable, most_words: int
+) -> Iterator[tuple[Iterable[WordWindow], list[int]]]:
+    """For every word, it and the words behind it while each pair is frequent: three to ``most_words``, with counts."""
+    words = codes[row]
+    linked = (row[:-1] > 0) & (row[1:] > 0) & pairs.has_pairs(words[:-1], words[1:])
+    linked = np.append(linked, np.zeros(most_words, bool))
+    sizes, going = np.ones(len(row), np.int64), np.ones(len(row), bool)
+    for step in range(most_words - 1):
+        going &= linked[step : step + len(row)]
+        sizes += going
+    for size in range(3, most_words + 1):
+        starts = np.flatnonzero(sizes == size)
+        names = [str(place) for place in range(size)]
+        windows = pa.table([row[starts + place] for place in range(size)], names)
+        counted = windows.group_by(names, use_threads=False).aggregate([([], "count_all")])
+        yield zip(*(counted[name].to_pylist() for name in names)), counted["count_all"].to_pylist()
 
 
 def _some(subtrees: Iterator[dict[WordWindow, int]], least: int) -> Iterator[tuple[WordWindow, int]]:
@@ -183,46 +203,73 @@ def _some(subtrees: Iterator[dict[WordWindow, int]], least: int) -> Iterator[tup
         given += len(subtree)
 
 
-def window_runs(docs: DataFrame, frequent: PhraseTable, pairs: PhraseTable | None = None, most_words: int = 2) -> DataFrame:
-    """Sorted runs of windows with their counts: ``lang``, ``words`` (each with a space behind it) and ``n``.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[str | None]]]:
+    """The texts of some rows at a time, by language."""
+    texts: dict[str, list[str | None]] = defaultdict(list)
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            texts[lang].append(text.as_py())
+            size += len(texts[lang][-1] or "")
+            if size > BLOCK_CHARS:
+                yield texts
+                texts.clear()
+                size = 0
+    yield texts
+
+
+def _phrase_batch(lang: str, names: pa.Array, places: Iterable[Iterable[int]], counts: Iterable[int], end: bytes) -> pa.RecordBatch:
+    """Windows, given by the numbers of their first words, second words and so on, as texts."""
+    parts = [names.take(pa.array(numbers, pa.int64())) for numbers in places]
+    texts = pc.binary_join_element_wise(*parts, *[pa.scalar(b"", pa.binary())] * bool(end), b" ", null_handling="skip")
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(lang, len(texts)), texts.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "words", "n"]
+    )
 
-    Windows are pairs of frequent words or, given the frequent ``pairs``, longer.
-    """
+
+def pair_counts(docs: DataFrame, frequent: PhraseTable, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``f`` of all pairs of words with at least ``least`` occurrences."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            for lang, texts in block.items():
+                numbers = WordNumbers(lang, frequent)
+                places, counts = frequent_pairs(numbers.row(texts))
+                names = pa.array(numbers.words, pa.binary())
+                for start in range(0, len(counts), CONTAINER_ENTRIES):
+                    part = slice(start, start + CONTAINER_ENTRIES)
+                    yield _phrase_batch(lang, names, [place[part] for place in places], counts[part], b"")
+
+    pairs = _texts(docs).mapInArrow(count, "lang string, words string, n long")
+    return pairs.groupBy("lang", F.col("words").alias("phrase")).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+
+
+def window_runs(docs: DataFrame, frequent: PhraseTable, pairs: PhraseTable, most_words: int) -> DataFrame:
+    """Sorted runs of windows of frequent pairs with their counts: ``lang``, ``words`` (each with a space behind it) and ``n``."""
 
     def runs(lang: str, words: list[bytes], subtrees: Iterator[dict[WordWindow, int]]) -> Iterator[pa.RecordBatch]:
         names = pa.array(words, pa.binary())
         while windows := list(_some(subtrees, CONTAINER_ENTRIES)):
             places, counts = zip(*windows)
-            parts = [names.take(pa.array(numbers, pa.int64())) for numbers in zip_longest(*places)]
-            end = pa.scalar(b"", pa.binary())
-            texts = pc.binary_join_element_wise(*parts, end, b" ", null_handling="skip")
-            run = pa.RecordBatch.from_arrays([
-                pa.repeat(lang, len(windows)), texts.cast(pa.string()), pa.array(counts, pa.int64())
-            ], ["lang", "words", "n"])
-            yield run.take(pc.sort_indices(texts))
+            run = _phrase_batch(lang, names, zip_longest(*places), counts, b" ")
+            yield run.take(pc.sort_indices(run["words"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[WordNumbers, WindowTrie]] = {}
-        links: dict[str, WordLinks] = {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+        for block in _blocks(batches):
+            for lang, texts in block.items():
                 if lang not in held:
                     held[lang] = WordNumbers(lang, frequent), WindowTrie()
                 numbers, trie = held[lang]
-                if pairs is None:
-                    trie.add(frequent_pairs(numbers, text.as_py()))
-                else:
-                    known = links.setdefault(lang, WordLinks(numbers, pairs))
-                    trie.add(linked_windows(numbers, known, text.as_py(), most_words))
-                    if len(known) > TASK_ENTRIES:
-                        known.clear()
-                if sum(trie.entries for _, trie in held.values()) > TASK_ENTRIES:
-                    for lang, (numbers, trie) in held.items():
-                        yield from runs(lang, numbers.words, trie.take_largest(trie.entries // 2))
-                if sum(len(numbers) for numbers, _ in held.values()) > TASK_ENTRIES:
-                    yield from rest(held)
-                    held.clear()
-                    links.clear()
+                row = numbers.row(texts)
+                for windows, counts in linked_windows(row, np.array(numbers.codes), pairs, most_words):
+                    trie.add(windows, counts)
+            if sum(trie.entries for _, trie in held.values()) > TASK_ENTRIES:
+                for lang, (numbers, trie) in held.items():
+                    yield from runs(lang, numbers.words, trie.take_largest(trie.entries // 2))
+            if sum(len(numbers) for numbers, _ in held.values()) > TASK_ENTRIES:
+                yield from rest(held)
+                held.clear()
         yield from rest(held)
 
     def rest(held: dict[str, tuple[WordNumbers, WindowTrie]]) -> Iterator[pa.RecordBatch]:
@@ -281,11 +328,6 @@ def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
     return merged.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
-def pair_counts(runs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``f`` of all pairs of words with at least ``least`` occurrences."""
-    return runs.groupBy("lang", F.rtrim("words").alias("phrase")).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-
-
 def _joined(words: Column, first: Column | int, count: Column) -> Column:
     return F.array_join(F.slice(words, first, count), " ")
 
@@ -352,7 +394,7 @@ def collocations(
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = words.where(F.col("f") >= least)
     known = PhraseTable(frequent)
-    pair_counts(window_runs(docs, known), least).write.parquet(f"{folder}/pairs")
+    pair_counts(docs, known, least).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     phrases = frequent.unionByName(pairs)
     if most_words > 2:

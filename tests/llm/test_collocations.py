@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,28 @@ def test_equals_plain_count(spark, least, most_words, top):
     assert sorted(tuple(row) for row in got.collect()) == plain_collocations(rows, least, most_words, top)
 
 
+def test_blocks_of_texts_give_all_windows(spark):
+    words, pairs = ["a", "b", "c", "ärger"], {"a b", "b c", "c a", "a ärger"}
+    known, linked = (
+        C.PhraseTable(spark.createDataFrame([("en", phrase) for phrase in phrases], "lang string, phrase string"))
+        for phrases in (words, sorted(pairs))
+    )
+    texts = ["A b c a b", "x a b", None, " b c. a b c\n", "c a ärger b", "a b c a b c a b", "", "a", "b c a"]
+    numbers, got, want = C.WordNumbers("en", known), Counter(), Counter()
+    for block in (texts[:4], texts[4:7], texts[7:]):
+        for windows, counts in C.linked_windows(numbers.row(block), np.array(numbers.codes), linked, 4):
+            for window, n in zip(windows, counts):
+                got[" ".join(numbers.words[number].decode() for number in window)] += n
+        for piece in re.split("[.\n]", "\n".join(text or "" for text in block).lower()):
+            row = piece.split()
+            for start in range(len(row)):
+                end = start + 1
+                while end < min(len(row), start + 4) and f"{row[end - 1]} {row[end]}" in pairs:
+                    end += 1
+                want.update([" ".join(row[start:end])] if end - start > 2 else [])
+    assert len(want) > 5 and got == want
+
+
 def test_full_trie_hands_on_subtrees(monkeypatch):
     monkeypatch.setattr(C, "CONTAINER_ENTRIES", 10)
     rng = random.Random(1)
