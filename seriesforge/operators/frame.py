@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesforge.operators.layout import TIME_BLOCK_MS, number_rows, number_staged
+from seriesforge.operators.layout import TIME_BLOCK_MS, number_rows, number_staged, spread
 
 
 def series_index(readings: DataFrame, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
@@ -53,11 +53,12 @@ def build_series_from_valid(valid: DataFrame, block_ms: int = TIME_BLOCK_MS) ->
     are numbered there too.
     """
     best = F.max(F.struct("arrived_at", "reading_id", "value", "label")).alias("_best")
-    staged = valid.withColumn("_bkt", F.floor(F.col("ts") / F.lit(block_ms))).repartition("series_key", "_bkt")
+    staged = spread(valid.withColumn("_bkt", F.floor(F.col("ts") / F.lit(block_ms))), "series_key", "_bkt")
     collapsed = staged.groupBy("series_key", "_bkt", "ts").agg(best).select(
         "series_key", "_bkt", "ts", F.col("_best.value").alias("value"), F.col("_best.label").alias("label")
     )
-    return number_staged(collapsed, ["series_key"], ["ts"]).select("series_key", "pos", "n", "ts", "value", "label")
+    numbered = number_staged(collapsed, ["series_key"], ["ts"], counted=F.col("value"))
+    return numbered.select("series_key", "pos", "n", "ts", "value", "label")
 
 
 def pack(series: DataFrame) -> DataFrame:

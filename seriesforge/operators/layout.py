@@ -31,6 +31,15 @@ BLOCK_ROWS = 1 << 16
 TIME_BLOCK_MS = 3_600_000
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Rows partitioned by ``keys`` into ``spark.sql.shuffle.partitions`` tasks.
+
+    The number is given, so that adaptive execution keeps it: readings
+    compress so well that it would gather many millions of them in one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -46,7 +55,7 @@ def number_rows(
     ``number_staged``.
     """
     keys = list(keys)
-    staged = df.withColumn("_bkt", bucket).repartition(*[F.col(k) for k in keys], F.col("_bkt"))
+    staged = spread(df.withColumn("_bkt", bucket), *keys, "_bkt")
     return number_staged(staged, keys, order, pos, n)
 
 
@@ -56,15 +65,18 @@ def number_staged(
     order: Sequence[Column | str],
     pos: str = "pos",
     n: str = "n",
+    counted: Column | None = None,
 ) -> DataFrame:
     """``number_rows`` for rows that already carry ``_bkt`` and are partitioned by ``(keys, _bkt)``.
 
     The per-bucket counts and the numbering windows reuse that partitioning;
     only the small count table is windowed by key to give every bucket its
-    offset, and it is joined back on ``(keys, _bkt)``.
+    offset, and it is joined back on ``(keys, _bkt)``.  ``counted`` is a column
+    that is never null; counting it lets the counts read the same shuffle as
+    the rows where a count of rows alone would shuffle fewer columns again.
     """
     keys = list(keys)
-    counts = staged.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = staged.groupBy(*keys, "_bkt").agg(F.count(F.lit(1) if counted is None else counted).alias("_cnt"))
     per_key = Window.partitionBy(*keys)
     before = per_key.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -74,9 +86,10 @@ def number_staged(
         F.sum("_cnt").over(per_key).alias(n),
     )
     in_bucket = Window.partitionBy(*keys, "_bkt").orderBy(*order)
+    numbered = staged.withColumn(pos, F.row_number().over(in_bucket))  # before the join, which keeps the order of its rows
     return (
-        staged.join(offsets, [*keys, "_bkt"])
-        .withColumn(pos, F.col("_off") + F.row_number().over(in_bucket) - 1)
+        numbered.join(offsets, [*keys, "_bkt"])
+        .withColumn(pos, F.col("_off") + F.col(pos) - 1)
         .drop("_bkt", "_off")
     )
 
@@ -125,12 +138,15 @@ def with_neighbors(
         )
         return F.transform(near, lambda k: F.struct(k.alias("blk"), v.alias("vpos")))
 
-    copies = F.flatten(F.transform(F.sequence(jlo, jhi), lambda j: targets(pos + j * n)))
+    in_block = F.pmod(pos, F.lit(b))
+    near_edge = (pos < h) | (pos >= n - h) | (in_block < h) | (in_block >= b - h)
+    own = F.array(F.struct(F.floor(pos / F.lit(b)).alias("blk"), pos.cast("bigint").alias("vpos")))
+    copies = F.when(near_edge, F.flatten(F.transform(F.sequence(jlo, jhi), lambda j: targets(pos + j * n)))).otherwise(own)
     keep = [c for c in keep if c in series.columns]
     exploded = series.select(KEY, "n", "value", *keep, F.explode(copies).alias("_c")).select(
         KEY, "n", "value", *keep, F.col("_c.blk").alias("blk"), F.col("_c.vpos").alias("pos")
     )
-    exploded = exploded.repartition(KEY, "blk")  # rows joined by series would else stay one task per series
+    exploded = spread(exploded, KEY, "blk")  # rows joined by series would else stay one task per series
     w = Window.partitionBy(KEY, "blk").orderBy("pos")
     shifted = [
         (F.lead("value", o) if o > 0 else F.lag("value", -o)).over(w).alias(neighbor_name(o))
@@ -151,6 +167,11 @@ def inside(offset: int) -> Column:
     return F.when((target >= 0) & (target < F.col("n")), circular(offset))
 
 
+def in_blocks(series: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
+    """Series rows with ``blk``, partitioned by ``(series_key, blk)``."""
+    return spread(series.withColumn("blk", F.floor(F.col("pos") / F.lit(block))), KEY, "blk")
+
+
 def attach_per_series(blocked: DataFrame, per_series: DataFrame, block: int) -> DataFrame:
     """Join one-row-per-series columns onto rows carrying ``blk``.
 
@@ -182,11 +203,11 @@ def true_runs(
     before = Window.partitionBy(*keys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(*keys, "blk", F.max("_lf").over(before).alias("_pf"))
     upto = Window.partitionBy(*keys, "blk").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    brk = F.coalesce(F.max(false_pos).over(upto), F.col("_pf"), F.lit(-1))
     return (
-        marked.join(carried, [*keys, "blk"])
-        .withColumn("_brk", brk)
+        marked.withColumn("_in", F.max(false_pos).over(upto))
         .where(F.col("_m"))
+        .join(carried, [*keys, "blk"])
+        .withColumn("_brk", F.coalesce("_in", "_pf", F.lit(-1)))
         .groupBy(*keys, (F.col("_brk") + 1).alias("start_pos"))
         .agg(F.count(F.lit(1)).alias("length"), *measures)
     )

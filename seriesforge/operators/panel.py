@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesforge.operators.layout import KEY, TIME_BLOCK_MS, number_rows
+from seriesforge.operators.layout import KEY, TIME_BLOCK_MS, number_rows, spread
 
 
 def site_targets(site_rows: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def shared_rows(site_rows: DataFrame, targets: DataFrame, align: str = "ts") ->
     label)`` structs, one per series) and ``label`` (the target's label, which
     may be null).
     """
-    with_target = site_rows.join(targets, "site_id").repartition("site_id", align)  # else a site stays in one task
+    with_target = spread(site_rows.join(targets, "site_id"), "site_id", align)  # else a site stays in one task
     cells = F.sort_array(F.collect_list(F.struct(KEY, "value", "label"))).alias("_cells")
     grouped = with_target.groupBy("site_id", align).agg(
         cells,

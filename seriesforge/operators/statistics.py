@@ -24,6 +24,7 @@ from seriesforge.operators.layout import (
     attach_per_series,
     block_size,
     circular,
+    in_blocks,
     inside,
     number_rows,
     true_runs,
@@ -318,8 +319,7 @@ def number_peaks(series: DataFrame, supports: Sequence[int] = (1, 3)) -> DataFra
 
 def longest_strike_above_mean(series: DataFrame) -> DataFrame:
     """Longest run strictly above the series mean; 0 when there is none."""
-    blocked = series.withColumn("blk", F.floor(F.col("pos") / F.lit(BLOCK_ROWS)))
-    rows = attach_per_series(blocked, moments(series), BLOCK_ROWS)
+    rows = attach_per_series(in_blocks(series), moments(series), BLOCK_ROWS)
     runs = true_runs(rows, above_mean())
     longest = runs.groupBy(KEY).agg(F.max("length").alias("_l"))
     keys = series.select(KEY).distinct()
@@ -431,9 +431,8 @@ def change_profile(series: DataFrame) -> DataFrame:
 
 def alarm_runs(series: DataFrame) -> DataFrame:
     """Alarm positions (label exactly 1.0), their runs and the longest run."""
-    blocked = series.withColumn("blk", F.floor(F.col("pos") / F.lit(BLOCK_ROWS)))
     alarm = F.coalesce(F.col("label") == 1.0, F.lit(False))
-    runs = true_runs(blocked, alarm)
+    runs = true_runs(in_blocks(series), alarm)
     summary = runs.groupBy(KEY).agg(
         F.sum("length").alias("_pts"), F.count(F.lit(1)).alias("_runs"), F.max("length").alias("_max")
     )

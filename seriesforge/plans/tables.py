@@ -29,7 +29,7 @@ def long_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         valid, _ = split_valid(raw_readings(spark, tables_dir))
-        return build_series_from_valid(valid).sortWithinPartitions("series_key", "pos")
+        return build_series_from_valid(valid)
 
     return materialized(spark, "long_series", tables_dir, ["readings"], build)
 
