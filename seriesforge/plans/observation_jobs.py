@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge.operators.frame import build_series, latest_per_name, pack, series_index as index_rows
-from seriesforge.sources.observation_store import write_bucketed, write_quarantine
-from seriesforge.sources.readings import CLEAN_COLUMNS, RULES, collapse, failed_rule, split_valid
+from seriesforge.operators.layout import BLOCK_ROWS
+from seriesforge.sources.observation_store import placed, write_bucketed, write_clean, write_quarantine
+from seriesforge.sources.readings import CLEAN_COLUMNS, RULES, failed_rule, split_valid
 from seriesforge.sources.storage import run_dir
 from seriesforge.plans.tables import LONG_SERIES_SQL, long_series, packs, raw_readings
 
@@ -29,7 +30,7 @@ def ingest_into(spark: SparkSession, readings: DataFrame, out: str) -> DataFrame
     """Validate and collapse ``readings``; write ``out/clean`` and ``out/quarantine``."""
     valid, bad = split_valid(readings)
     write_quarantine(bad, f"{out}/quarantine")
-    write_bucketed(collapse(valid), f"{out}/clean", ["series_key", "ts"])
+    write_clean(valid, f"{out}/clean")
     return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
@@ -84,7 +85,8 @@ def reading_quality_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the long series table, clustered by series; return it."""
     out = run_dir(spark, "build_series")
-    write_bucketed(long_series(spark, tables_dir), f"{out}/series", ["series_key", "pos"])
+    rows = placed(long_series(spark, tables_dir), F.floor(F.col("pos") / F.lit(BLOCK_ROWS)))
+    write_bucketed(rows.drop("_slot"), f"{out}/series", ["series_key", "pos"])
     return spark.read.parquet(f"{out}/series").select(*SERIES_COLUMNS)
 
 

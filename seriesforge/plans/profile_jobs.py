@@ -31,7 +31,8 @@ COLUMNS = ["series_key", *PROFILE_COLUMNS]
 
 def write_profile(profile: DataFrame, path: str, replace: bool = False) -> None:
     """Write the statistics table at ``path``; with ``replace``, swap in its buckets present in ``profile``."""
-    write_bucketed(profile.select(*COLUMNS), path, ["series_key"], replace=replace)
+    rows = profile.select(*COLUMNS, bucket_of(F.col("series_key")).alias("bucket")).repartition("bucket")
+    write_bucketed(rows, path, ["series_key"], replace=replace)
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +55,8 @@ def refresh_profile(spark: SparkSession, store_path: str, profile_path: str, tou
     """
     keys = touched.select("series_key").distinct()
     rows = read_store(spark, store_path).join(keys, "series_key", "left_semi")
-    fresh = profile_stats(build_series(rows.select("series_key", "ts", "value", "label")))
+    build_series(rows.select("series_key", "ts", "value", "label")).write.parquet(f"{staging}/series")
+    fresh = profile_stats(spark.read.parquet(f"{staging}/series"))
     buckets = keys.select(bucket_of(F.col("series_key")).alias("bucket")).distinct()
     kept = read_profile(spark, profile_path).join(buckets, "bucket", "left_semi").join(keys, "series_key", "left_anti")
     write_profile(kept.select(*COLUMNS).unionByName(fresh.select(*COLUMNS)), f"{staging}/profile")
