@@ -291,15 +291,16 @@ def round_marker(state_dir: str, r: int) -> str:
 
 def selected_values(spark: SparkSession, panel: DataFrame, targets: DataFrame, state_dir: str, max_features: int = 3) -> DataFrame:
     """Base series (round 0) and each stored round's winners at the panel positions."""
-    parts = [panel.select("site_id", "feature", "pos", "value").withColumn("round", F.lit(0))]
+    base = panel.join(targets, ["site_id", "pos"]) if "y" not in panel.columns else panel
+    parts = [base.select("site_id", "feature", "pos", "value", "y").withColumn("round", F.lit(0))]
     for r in range(1, max_features + 1):
         att = published(spark, round_marker(state_dir, r))
         if att is not None:
-            won = spark.read.parquet(f"{att}/rows").select("site_id", "pos", F.inline("frontier"))
+            won = spark.read.parquet(f"{att}/rows").select("site_id", "pos", "y", F.inline("frontier"))
             parts.append(won.withColumn("round", F.lit(r)))
     rows = parts[0]
     for extra in parts[1:]:
         rows = rows.unionByName(extra)
-    return rows.join(targets, ["site_id", "pos"]).select(
+    return rows.select(
         "site_id", "feature", F.col("round").cast("int").alias("round"), "pos", "value", F.col("y").alias("label")
     )
