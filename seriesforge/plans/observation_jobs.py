@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seriesforge.operators.frame import build_series, latest_per_name, pack, series_index as index_rows
 from seriesforge.operators.layout import BLOCK_ROWS
-from seriesforge.sources.observation_store import placed, write_bucketed, write_clean, write_quarantine
+from seriesforge.sources.observation_store import bucket_of, placed, write_bucketed, write_clean, write_quarantine
 from seriesforge.sources.readings import CLEAN_COLUMNS, RULES, failed_rule, split_valid
 from seriesforge.sources.storage import run_dir
 from seriesforge.plans.tables import LONG_SERIES_SQL, long_series, packs, raw_readings
@@ -85,7 +85,7 @@ def reading_quality_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the long series table, clustered by series; return it."""
     out = run_dir(spark, "build_series")
-    rows = placed(long_series(spark, tables_dir), F.floor(F.col("pos") / F.lit(BLOCK_ROWS)))
+    rows = placed(long_series(spark, tables_dir), bucket_of(F.col("series_key")), F.floor(F.col("pos") / F.lit(BLOCK_ROWS)))
     write_bucketed(rows.drop("_slot"), f"{out}/series", ["series_key", "pos"])
     return spark.read.parquet(f"{out}/series").select(*SERIES_COLUMNS)
 
