@@ -47,7 +47,7 @@ def build_series(clean: DataFrame, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
 def build_series_from_valid(valid: DataFrame, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
     """Long series table straight from valid raw readings, with one shuffle.
 
-    Rows are partitioned once on ``(series_key, hour of ts)``.  Repeats,
+    Rows are partitioned once on ``(series_key, day of ts)``.  Repeats,
     re-deliveries and corrections collapse inside that partitioning (the
     latest arrival, then greatest id, then greatest value wins) and the rows
     are numbered there too.

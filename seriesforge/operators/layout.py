@@ -22,22 +22,31 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesforge.sources.storage import stored_bytes
+
 KEY = "series_key"
 
 # Rows per block of a series for neighbour windows.
 BLOCK_ROWS = 1 << 16
 
-# Width of a time block when rows are numbered by time (one hour).
-TIME_BLOCK_MS = 3_600_000
+# Width of a time block when rows are numbered by time (one day).  Most series have
+# few readings an hour, so that a count per hour would be as large as the table.
+TIME_BLOCK_MS = 86_400_000
+
+# Stored bytes of input per task; readings take 10 to 30 bytes each on disk.
+TASK_BYTES = 8 << 20
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Rows partitioned by ``keys`` into ``spark.sql.shuffle.partitions`` tasks.
+    """Rows partitioned by ``keys`` into ``spark.sql.shuffle.partitions`` tasks, more for large inputs.
 
     The number is given, so that adaptive execution keeps it: readings
     compress so well that it would gather many millions of them in one task.
+    It grows with the files that ``rows`` are read from, so that the memory of
+    a task does not.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, stored_bytes(rows) // TASK_BYTES), *keys)
 
 
 def number_rows(
@@ -50,7 +59,7 @@ def number_rows(
 ) -> DataFrame:
     """Add ``pos`` (0-based, gap-free) and ``n`` within ``keys`` in ``order``.
 
-    ``bucket`` must never decrease along ``order`` (for example the hour of
+    ``bucket`` must never decrease along ``order`` (for example the day of
     the timestamp).  Rows are shuffled once on ``(keys, bucket)``; see
     ``number_staged``.
     """
@@ -79,7 +88,7 @@ def number_staged(
     counts = staged.groupBy(*keys, "_bkt").agg(F.count(F.lit(1) if counted is None else counted).alias("_cnt"))
     per_key = Window.partitionBy(*keys)
     before = per_key.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    offsets = spread(counts, *keys).select(
         *keys,
         "_bkt",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
@@ -203,11 +212,13 @@ def true_runs(
     before = Window.partitionBy(*keys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(*keys, "blk", F.max("_lf").over(before).alias("_pf"))
     upto = Window.partitionBy(*keys, "blk").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    inside_runs = (
         marked.withColumn("_in", F.max(false_pos).over(upto))
         .where(F.col("_m"))
         .join(carried, [*keys, "blk"])
-        .withColumn("_brk", F.coalesce("_in", "_pf", F.lit(-1)))
-        .groupBy(*keys, (F.col("_brk") + 1).alias("start_pos"))
-        .agg(F.count(F.lit(1)).alias("length"), *measures)
+        .withColumn("start_pos", F.coalesce("_in", "_pf", F.lit(-1)) + 1)
     )
+    if measures:
+        return inside_runs.groupBy(*keys, "start_pos").agg(F.count(F.lit(1)).alias("length"), *measures)
+    parts = inside_runs.groupBy(*keys, "blk", "start_pos").agg(F.count(F.lit(1)).alias("_part"))
+    return spread(parts, *keys, "start_pos").groupBy(*keys, "start_pos").agg(F.sum("_part").alias("length"))

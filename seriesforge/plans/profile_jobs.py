@@ -1,8 +1,9 @@
 """The per-series statistics table on storage, refreshed series by series.
 
-The table is partitioned by a ``bucket`` of ``series_key``.  After a merge, only the touched series are recomputed
-from their merged rows; the other rows of the touched buckets are copied
-unchanged, and untouched buckets are not rewritten at all.
+The table is partitioned by a ``bucket`` of ``series_key``.  After a merge,
+only the touched series are recomputed from their merged rows; the other rows
+of the touched buckets are copied unchanged, and untouched buckets are not
+rewritten at all.
 """
 
 from __future__ import annotations

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Up to so many files of one folder are measured one by one.
+FEW_FILES = 4
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` in ``tables_dir``."""
@@ -60,6 +63,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` is read from; of a folder with many of them, the whole folder."""
+    folders: dict[str, list[str]] = {}
+    for file in df.inputFiles():
+        folders.setdefault(file.rsplit("/", 1)[0], []).append(file)
+    total = 0
+    for folder, files in folders.items():
+        for path in files if len(files) <= FEW_FILES else [folder]:
+            # Spark gives these paths as encoded URIs
+            uri = df.sparkSession.sparkContext._jvm.java.net.URI(path)
+            p = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+            total += p.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+    return total
+
+
 def fingerprint(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
     """Digest of the input tables' paths, sizes and modification times."""
     parts = []
