@@ -148,8 +148,8 @@ def basic_stats(series: DataFrame) -> DataFrame:
     return finish_basic(agg)
 
 
-def finish_basic(agg: DataFrame) -> DataFrame:
-    """Projection from the aggregate of ``basic_stats`` to its columns."""
+def finish_basic(agg: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Projection from the aggregate of ``basic_stats`` to its columns, with ``extra`` ones from the same aggregate."""
     first, last, sd, mu = F.col("first_value"), F.col("last_value"), F.col("series_std"), F.col("series_mean")
     n = F.col("n")
     norm = F.when(sd == 0, F.lit(0.0))
@@ -172,6 +172,7 @@ def finish_basic(agg: DataFrame) -> DataFrame:
         F.col("_abs").alias("absolute_sum_of_changes_standard"),
         "first_value",
         "last_value",
+        *extra,
     )
 
 
@@ -518,21 +519,13 @@ def profile_from_rows(rows: DataFrame) -> DataFrame:
         lag_product(1).alias("_p1"),
         peaks(1).cast("bigint").alias("number_peaks"),
     )
-    basic = finish_basic(agg.drop("time_reversal_asymmetry", "c3", "_var", "_p1", "number_peaks"))
-    extra = agg.select(
-        KEY,
-        "time_reversal_asymmetry",
-        "c3",
-        F.when((F.col("_var") > 0) & (F.col("n") > 1), F.col("_p1") / (F.col("n") - 1) / F.col("_var")).alias(
-            "autocorrelation"
-        ),
-        "number_peaks",
-    )
+    scaled = F.when((F.col("_var") > 0) & (F.col("n") > 1), F.col("_p1") / (F.col("n") - 1) / F.col("_var"))
+    extra = [F.col("time_reversal_asymmetry"), F.col("c3"), scaled.alias("autocorrelation"), F.col("number_peaks")]
+    stats = finish_basic(agg, extra)  # one projection: joining two would aggregate all rows twice
     runs = true_runs(rows, above_mean())
     longest = runs.groupBy(KEY).agg(F.max("length").alias("_l"))
     return (
-        basic.join(extra, KEY)
-        .join(longest, KEY, "left")
+        stats.join(longest, KEY, "left")
         .select(
             KEY,
             F.col("n").cast("bigint").alias("n"),
