@@ -92,7 +92,8 @@ def stored_panel(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFr
 
 def expand_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every panel series of every site expanded by the ten registered operators."""
-    return G.expand(panel(spark, tables_dir)).select("site_id", "feature", "parent", "op", "pos", "value", "label")
+    base, _ = stored_panel(spark, tables_dir, run_dir(spark, "expand_candidates"))  # read several times
+    return G.expand(base).select("site_id", "feature", "parent", "op", "pos", "value", "label")
 
 
 def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
